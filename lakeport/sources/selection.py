@@ -120,9 +120,8 @@ def _selected(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def rule_errors(rules: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per invalid mapping, the first reason it cannot run."""
-    r = rules.select(*RULE_COLUMNS).dropDuplicates()
+def _errors(r: DataFrame, selected: DataFrame) -> DataFrame:
+    """First reason per invalid mapping, given deduplicated rules and their selection."""
     sp, tp, rt, ra = (F.col(c) for c in ("schema_name", "table_name", "rule_type", "rule_action"))
     missing = sp.isNull() | tp.isNull() | rt.isNull() | ra.isNull()
     bad_action = ~ra.isin(*ACTIONS) | ((ra == "explicit") & (sp.contains("%") | tp.contains("%")))
@@ -131,28 +130,38 @@ def rule_errors(rules: DataFrame, catalog: DataFrame) -> DataFrame:
         F.bool_or(rt != "selection").alias("unknown_rule_type"),
         F.bool_or(bad_action).alias("bad_action"),
         F.bool_or(ra.isin("include", "explicit")).alias("has_include"),
+        F.count(F.lit(1)).alias("n_rules"),
+        F.count_distinct("rule_id").alias("n_ids"),
+        F.count_if(F.col("rule_id").isNull()).alias("n_null_ids"),
     )
-    dup_ids = (
-        r.groupBy("mapping_id", "rule_id").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1).select("mapping_id").distinct()
-        .withColumn("duplicate_rule_id", F.lit(True))
-    )
-    selecting = _selected(r, catalog).select("mapping_id").distinct().withColumn("selects", F.lit(True))
-    j = flags.join(dup_ids, "mapping_id", "left").join(selecting, "mapping_id", "left")
+    selecting = selected.select("mapping_id").distinct().withColumn("selects", F.lit(True))
+    j = flags.join(selecting, "mapping_id", "left")
+    # Two different rules share an id when there are more rules than ids.
+    duplicate_id = F.col("n_rules") > F.col("n_ids") + F.col("n_null_ids")
     reason = (
         F.when(F.col("missing_locator"), "missing_locator")
         .when(F.col("unknown_rule_type"), "unknown_rule_type")
         .when(F.col("bad_action"), "bad_action")
-        .when(F.coalesce("duplicate_rule_id", F.lit(False)), "duplicate_rule_id")
+        .when(duplicate_id, "duplicate_rule_id")
         .when(~F.col("has_include"), "no_include")
         .when(F.col("selects").isNull(), "empty_selection")
     )
     return j.select("mapping_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def rule_errors(rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per invalid mapping, the first reason it cannot run."""
+    r = rules.select(*RULE_COLUMNS).dropDuplicates()
+    return _errors(r, _selected(r, catalog))
+
+
 def select_tables(rules: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per valid mapping, the catalog base tables its rules select."""
+    """Per valid mapping, the catalog base tables its rules select.
+
+    A valid mapping's selection depends only on its own rules, so one
+    evaluation over all rules serves both the validation and the result.
+    """
     r = rules.select(*RULE_COLUMNS).dropDuplicates()
-    invalid = rule_errors(r, catalog).select("mapping_id")
-    valid_rules = r.join(invalid, "mapping_id", "left_anti")
-    return _selected(valid_rules, catalog)
+    selected = _selected(r, catalog)
+    invalid = _errors(r, selected).select("mapping_id")
+    return selected.join(invalid, "mapping_id", "left_anti")
