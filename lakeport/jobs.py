@@ -495,3 +495,95 @@ def load_warehouse_job(spark, d):
         t.withColumn("step_no", F.lit(step).cast("int")).write.parquet(f"{work}/snapshots/step-{step}")
     snaps = spark.read.parquet(f"{work}/snapshots/step-*")
     return snaps.select("step_no", *[c for c in snaps.columns if c != "step_no"])
+
+
+# ------------------------------------------------------------ scheduled jobs
+
+# Tables the shared table folder can serve, by their source names.
+SHARED_TABLES = ("region", "nation", "supplier", "part", "customer", "orders", "lineitem")
+
+
+def folder_source(spark: SparkSession, d: str, catalog: DataFrame | None = None) -> TableSource:
+    """dbo.raw_src from raw_src and tpch.<name> from the shared tables of a folder."""
+    tables = {("dbo", "raw_src"): f"{d}/raw_src.parquet"}
+    tables.update({("tpch", n): f"{d}/{n}.parquet" for n in SHARED_TABLES})
+    return TableSource(spark, tables, catalog=catalog, exact=True)
+
+
+def load_all_mappings(spark: SparkSession, source: TableSource, rules: DataFrame, catalog: DataFrame,
+                      root: str, fmt: str = "csv") -> DataFrame:
+    """Run the full load of every valid mapping over the catalog, one run per mapping.
+
+    Selection runs once for all mappings.  Each mapping's ledger rows are
+    written together when its run ends; a table the source cannot read is
+    recorded as errored and the run goes on.  Returns the runs' statistics.
+    """
+    picked = selection.select_tables(rules, catalog).select("mapping_id", "schema_name", "table_name").collect()
+    by_mapping: dict[int, list[tuple[str, str]]] = {}
+    for r in picked:
+        by_mapping.setdefault(int(r["mapping_id"]), []).append((r["schema_name"], r["table_name"]))
+    book = loads.Ledger(spark, root)
+    for mapping_id in sorted(by_mapping):
+        spec = loads.LoadSpec(source, root, rules, catalog, mapping_id=mapping_id, format=fmt)
+        book.hold()
+        try:
+            loads.full_load(spark, spec, tables=sorted(set(by_mapping[mapping_id])), ledger=book)
+        finally:
+            book.flush()
+    return ledger.load_stats(book.read())
+
+
+def load_all_mappings_job(spark, d):
+    root = fresh_dir(spark, "all-mappings")
+    catalog = table(spark, d, "catalog_tables")
+    return load_all_mappings(spark, folder_source(spark, d, catalog), table(spark, d, "selection_rules"),
+                             catalog, root)
+
+
+# Bookmark columns of the tables the folder source serves.
+BOOKMARK_COLUMNS = {("dbo", "raw_src"): "src_dts"}
+
+
+def incremental_all_tables(spark: SparkSession, source: TableSource, history: DataFrame,
+                           catalog: DataFrame, root: str, columns: dict[tuple[str, str], str],
+                           fmt: str = "parquet") -> DataFrame:
+    """For every catalog table with a stored bookmark, load only its rows past it.
+
+    Bookmarks come from ``history`` (a load ledger).  Tables without a known
+    bookmark column or that the source cannot read are reported as errored.
+    One row per table: its bookmark before and after, state and rows loaded.
+    """
+    marks = ledger.bookmark_state(history).where(F.col("bookmark").isNotNull())
+    base = catalog.where(F.col("table_type") == "BASE TABLE").select("schema_name", "table_name")
+    todo = marks.join(base, ["schema_name", "table_name"], "left_semi").collect()
+    book = loads.Ledger(spark, root)
+    spec = loads.LoadSpec(source, root, format=fmt)
+    out = []
+    for r in sorted(todo, key=lambda r: (r["schema_name"], r["table_name"])):
+        key = (r["schema_name"], r["table_name"])
+        col = columns.get(key)
+        if col is None:
+            out.append((*key, r["bookmark"], None, "errored", None))
+            continue
+        try:
+            res = loads.incremental_load(spark, spec, *key, col, since=r["bookmark"])
+        except Exception:
+            out.append((*key, r["bookmark"], None, "errored", None))
+            continue
+        if res is None:
+            out.append((*key, r["bookmark"], r["bookmark"], "up_to_date", 0))
+        else:
+            new_mark = ledger.bookmark_state(book.read()).where(
+                (F.col("schema_name") == key[0]) & (F.col("table_name") == key[1])).first()
+            out.append((*key, r["bookmark"], new_mark["bookmark"] if new_mark else None,
+                        res["state"], res["n_rows"]))
+    return spark.createDataFrame(
+        out, "schema_name string, table_name string, bookmark string, new_bookmark string, "
+             "state string, n_rows bigint")
+
+
+def incremental_all_tables_job(spark, d):
+    root = fresh_dir(spark, "incremental-all")
+    catalog = table(spark, d, "catalog_tables")
+    return incremental_all_tables(spark, folder_source(spark, d, catalog), _ledger(spark, d), catalog,
+                                  root, BOOKMARK_COLUMNS)

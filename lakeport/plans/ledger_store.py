@@ -49,6 +49,29 @@ class Ledger:
         self.path = f"{self.root}/_ledger"
         self._lock = threading.Lock()
         self._next_seq: int | None = None
+        self._pending: list[tuple] | None = None
+
+    def hold(self) -> None:
+        """Collect appended rows in memory until :meth:`flush` writes them in one file.
+
+        Safe for publication: a held ``loaded`` row is written after its files,
+        so a crash before the flush leaves those files unpublished.
+        """
+        self._pending = []
+
+    def flush(self) -> None:
+        with self._lock:
+            rows, self._pending = self._pending, None
+            if rows:
+                self._write(rows)
+
+    def _write(self, rows: list[tuple]) -> None:
+        (
+            self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(self.path)
+        )
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -77,11 +100,9 @@ class Ledger:
                 row["seq"] = seq + i
                 row["recorded_at"] = row["recorded_at"] or now()
                 stamped.append(tuple(row[f.name] for f in LEDGER_SCHEMA.fields))
-            (
-                self.spark.createDataFrame(stamped, LEDGER_SCHEMA)
-                .coalesce(1)
-                .write.mode("append")
-                .parquet(self.path)
-            )
+            if self._pending is not None:
+                self._pending.extend(stamped)
+            else:
+                self._write(stamped)
             self._next_seq = seq + len(rows)
             return [seq + i for i in range(len(rows))]

@@ -130,10 +130,10 @@ class RunResult:
 
 
 def full_load(spark: SparkSession, spec: LoadSpec, tables: list[tuple[str, str]] | None = None,
-              run_id: str | None = None) -> RunResult:
+              run_id: str | None = None, ledger: Ledger | None = None) -> RunResult:
     """Copy each selected table once and unchanged into a new run directory."""
     tables = tables if tables is not None else selected_tables(spec)
-    ledger = Ledger(spark, spec.root)
+    ledger = ledger or Ledger(spark, spec.root)
     run_id = run_id or new_run_id()
     started = now()
     ledger.append([
@@ -216,7 +216,8 @@ def bookmark_text(value) -> str | None:
 
 
 def incremental_load(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name: str,
-                     column: str, source_rows: DataFrame | None = None) -> dict | None:
+                     column: str, source_rows: DataFrame | None = None,
+                     since: str | None = None) -> dict | None:
     """Load only rows past the stored bookmark, up to the source's current high mark.
 
     The window ``(bookmark, high]`` is a plain filter on the scan, so it is
@@ -230,6 +231,8 @@ def incremental_load(spark: SparkSession, spec: LoadSpec, schema_name: str, tabl
         (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
     ).collect()
     low = marks[0]["bookmark"] if marks else None
+    if since is not None and low is None:
+        low = since
     src = source_rows if source_rows is not None else spec.source.scan(
         schema_name, table_name, spec.split_for(schema_name, table_name))
     col_type = src.schema[column].dataType

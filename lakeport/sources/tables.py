@@ -14,9 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CATALOG_SCHEMA = "object_id bigint, schema_name string, table_name string, table_type string"
-
-
 @dataclass(frozen=True)
 class Split:
     """Parallel ranges of a numeric, date or timestamp column."""
@@ -39,10 +36,6 @@ class Source:
         raise NotImplementedError
 
 
-def _object_id(schema_name, table_name):
-    return F.xxhash64(F.lit(schema_name), F.lit(table_name))
-
-
 class TableSource(Source):
     """Tables served from Parquet paths or ready DataFrames, keyed by (schema, table).
 
@@ -51,10 +44,12 @@ class TableSource(Source):
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[tuple[str, str], str | DataFrame],
-                 catalog: DataFrame | None = None):
+                 catalog: DataFrame | None = None, exact: bool = False):
         self.spark = spark
         self.tables = dict(tables)
         self._catalog = catalog
+        # exact: names must match as spelled; otherwise letter case is ignored.
+        self.exact = exact
 
     def catalog(self) -> DataFrame:
         if self._catalog is not None:
@@ -69,6 +64,8 @@ class TableSource(Source):
     def _lookup(self, schema_name: str, table_name: str):
         if (schema_name, table_name) in self.tables:
             return self.tables[(schema_name, table_name)]
+        if self.exact:
+            raise KeyError(f"source has no table {schema_name}.{table_name}")
         for (s, t), v in self.tables.items():
             if s.lower() == schema_name.lower() and t.lower() == table_name.lower():
                 return v
@@ -148,7 +145,7 @@ class JdbcSource(Source):
         return (
             r.option("partitionColumn", split.column)
             .option("lowerBound", str(lo))
-            .option("upperBound", str(hi if hi != lo else hi))
+            .option("upperBound", str(hi))
             .option("numPartitions", str(split.num_partitions if hi != lo else 1))
             .load()
         )
