@@ -10,7 +10,7 @@ vis AS (
   SELECT p.*, ((b.base_seq IS NULL AND p.kind = 'incremental') OR p.seq = b.base_seq
                OR (p.kind = 'incremental' AND p.seq > b.base_seq)) AS visible
   FROM p JOIN b USING (schema_name, table_name)),
-dirs AS (SELECT DISTINCT path AS dir FROM p),
+dirs AS (SELECT DISTINCT path AS dir FROM p WHERE path IS NOT NULL),
 c AS (
   SELECT path, length, regexp_extract(path, '^(.*)/[^/]*$', 1) AS dir,
          regexp_extract(path, '^(.*/run=[^/]*)/', 1) AS run_dir
