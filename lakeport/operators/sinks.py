@@ -112,12 +112,14 @@ def write_csv(df: DataFrame, path: str, dialect: CsvDialect = LOAD_DIALECT, mode
     out.write.mode(mode).options(**dialect.writer_options(len(out.columns))).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
-    """Read landed CSV with its stored schema (never inferred)."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType,
+             dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
+    """Read landed CSV (one directory or several) with its stored schema, never inferred."""
+    paths = [path] if isinstance(path, str) else list(path)
     raw = (
         spark.read.schema(csv_file_schema(schema))
         .options(**dialect.reader_options())
-        .csv(path)
+        .csv(paths)
     )
     return from_csv_columns(raw, schema)
 
@@ -132,11 +134,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     )
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*paths)
 
 
 def write_landing(df: DataFrame, path: str, fmt: str, dialect: CsvDialect = LOAD_DIALECT) -> None:
@@ -148,7 +151,7 @@ def write_landing(df: DataFrame, path: str, fmt: str, dialect: CsvDialect = LOAD
         raise ValueError(f"unknown landing format {fmt!r}")
 
 
-def read_landing(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
+def read_landing(spark: SparkSession, path: str | list[str], fmt: str, schema: T.StructType,
                  dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
     if fmt == "csv":
         return read_csv(spark, path, schema, dialect)

@@ -43,9 +43,22 @@ def read_loads(spark: SparkSession, loads: list, tag: str | None = None,
     if not loads:
         raise ValueError("no published load to read")
     frames = []
-    for i, r in enumerate(loads, start=1):
-        df = scan_landed(spark, r["path"], r["format"], r["schema_json"], dialect)
-        frames.append(df.withColumn(tag, F.lit(i).cast("int")) if tag else df)
+    if tag:
+        for i, r in enumerate(loads, start=1):
+            df = scan_landed(spark, r["path"], r["format"], r["schema_json"], dialect)
+            frames.append(df.withColumn(tag, F.lit(i).cast("int")))
+    else:
+        # Loads sharing a format and schema are read by one scan over all
+        # their directories, so a long run of increments stays one scan.
+        groups: dict[tuple[str, str], list[str]] = {}
+        newest: dict[tuple[str, str], int] = {}
+        for i, r in enumerate(loads):
+            key = (r["format"], r["schema_json"])
+            groups.setdefault(key, []).append(r["path"])
+            newest[key] = i
+        # Oldest group first, so the newest schema decides what is deprecated.
+        for key in sorted(groups, key=newest.get):
+            frames.append(read_landing(spark, groups[key], key[0], schema_of(key[1]), dialect))
     if all(f.schema == frames[0].schema for f in frames):
         out = frames[0]
         for f in frames[1:]:
