@@ -51,7 +51,7 @@ def table_last_state(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _per_run_table(ledger: DataFrame) -> DataFrame:
+def per_run_table_attempts(ledger: DataFrame) -> DataFrame:
     """One row per run and table with its latest state and run-level inputs."""
     return (
         dedup(ledger)
@@ -75,7 +75,7 @@ def _per_run_table(ledger: DataFrame) -> DataFrame:
 
 def attempts_per_table(ledger: DataFrame) -> DataFrame:
     """Per run and table: loading attempts, final state and its row count."""
-    t = _per_run_table(ledger)
+    t = per_run_table_attempts(ledger)
     return t.select(
         *RUN_TABLE,
         F.col("attempts").cast("bigint").alias("attempts"),
@@ -147,7 +147,7 @@ def run_status(ledger: DataFrame) -> DataFrame:
     A run is finished when every table it has rows for ended loaded or
     errored; otherwise it stopped part way.
     """
-    t = _per_run_table(ledger)
+    t = per_run_table_attempts(ledger)
     return t.groupBy("run_id").agg(
         F.max_by("mapping_id", "last_seq").alias("mapping_id"),
         F.bool_and(F.col("state").isin("loaded", "errored")).alias("finished"),
@@ -190,7 +190,7 @@ def next_start_per_mapping(rules: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def resume_plan(ledger: DataFrame) -> DataFrame:
     """For each stopped run, the tables a resume must load again."""
-    t = _per_run_table(ledger)
+    t = per_run_table_attempts(ledger)
     stopped = (
         t.groupBy("run_id")
         .agg(F.bool_or(F.col("state").isin("queued", "loading")).alias("stopped"))

@@ -148,7 +148,7 @@ def resume(spark: SparkSession, spec: LoadSpec, run_id: str) -> RunResult:
     """Continue a stopped run: load again only its tables without a loaded row."""
     ledger = Ledger(spark, spec.root)
     led = ledger.read().where(F.col("run_id") == run_id)
-    state = L._per_run_table(led).select("schema_name", "table_name", "state", "attempts",
+    state = L.per_run_table_attempts(led).select("schema_name", "table_name", "state", "attempts",
                                          "run_started_at").collect()
     if not state:
         raise ValueError(f"run {run_id} has no ledger rows")
@@ -166,7 +166,7 @@ def resume_until_done(spark: SparkSession, spec: LoadSpec, run_id: str, max_atte
     """
     n = 1
     while True:
-        status = L._per_run_table(Ledger(spark, spec.root).read().where(F.col("run_id") == run_id))
+        status = L.per_run_table_attempts(Ledger(spark, spec.root).read().where(F.col("run_id") == run_id))
         if status.where(F.col("state") != "loaded").isEmpty():
             return n
         if n >= max_attempts:

@@ -120,3 +120,34 @@ def test_seed_if_empty_seeds_once(spark, sf0001):
     assert sinks.seed_if_empty(nation.where("n_nationkey < 10"), target, '"tpch"."nation"') == 10
     assert sinks.seed_if_empty(nation, target, '"tpch"."nation"') == 0
     assert sinks.read_table(spark, target, '"tpch"."nation"').count() == 10
+
+
+def test_full_load_from_a_database_by_rule(spark, raw):
+    """Rules evaluated against the database's own catalog; the scan runs in ranges."""
+    from lakeport.sources.selection import Rule, rules_frame
+
+    url = derby_memory_url(f"t_{uuid.uuid4().hex[:8]}")
+    target = sinks.JdbcTarget(url, DERBY_DRIVER)
+    sinks.append_table(raw, target, '"dbo"."raw_src"')
+    sinks.append_table(raw.limit(5), target, '"dbo"."raw_src_old"')
+    source = JdbcSource(spark, url, DERBY_DRIVER)
+    rules = rules_frame(spark, [Rule("dbo", "raw_src")])
+    spec = loads.LoadSpec(source, fresh_dir(spark, "t-jdbc"), rules, split={RAW: Split("empid", 4)})
+    result = loads.full_load(spark, spec)
+    assert [(t["schema_name"], t["table_name"], t["state"]) for t in result.tables] == [("dbo", "raw_src", "loaded")]
+    assert _multiset(read_published(spark, spec.root, *RAW)) == _multiset(raw)
+
+
+def test_parquet_landing_has_column_statistics(spark, raw):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    spec = _spec(spark, raw, "parquet")
+    result = loads.full_load(spark, spec, tables=[RAW])
+    files = glob.glob(result.tables[0]["path"].replace("file:", "") + "/part-*.parquet")
+    assert files
+    meta = pq.ParquetFile(files[0]).metadata
+    for i in range(meta.num_columns):
+        stats = meta.row_group(0).column(i).statistics
+        assert stats is not None and stats.has_min_max
