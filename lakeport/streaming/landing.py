@@ -1,15 +1,17 @@
 """Structured Streaming jobs: landing, conforming and live statistics.
 
 Every query keeps a checkpoint, so a restart continues where the last
-committed micro-batch ended.  Landings use the file sink (exactly once
-through its commit log) or ``foreachBatch`` writes keyed by the batch id, so a
-replayed batch overwrites its own output instead of adding to it.  Jobs run
+committed micro-batch ended.  Landings use the file sink, exactly once through
+its commit log.  Running statistics write each epoch's complete result as a
+snapshot of its own, and readers take the newest one; nothing is overwritten.  Jobs run
 with ``availableNow`` triggers: they consume what has arrived and stop, which
 suits scheduled runs; the same queries run continuously with another trigger.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,36 +66,49 @@ def read_stream_landing(spark: SparkSession, landing: str) -> DataFrame:
 def conform_stream(spark: SparkSession, source: str, schema: T.StructType, fields: list[str],
                    keep: tuple[str, ...], landing: str, quarantine: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
-    """Conform rows as they arrive: good rows to the landing, bad ones to quarantine."""
-    reader = _reader(spark, schema, source, max_files_per_trigger)
-    conformed = C.conform(reader, fields, keep=keep)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(
-            f"{landing}/batch={batch_id}")
-        batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id}")
-        batch.unpersist()
+    """Conform rows as they arrive: good rows to the landing, bad ones to quarantine.
 
-    q = (
-        conformed.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    Each output is a file sink with its own checkpoint, so each commits every
+    micro-batch exactly once and nothing is ever overwritten.
+    """
+    queries = []
+    for path, good, name in ((landing, True, "landing"), (quarantine, False, "quarantine")):
+        conformed = C.conform(_reader(spark, schema, source, max_files_per_trigger), fields, keep=keep)
+        rejected = F.col("reject_reason").isNotNull()
+        q = (
+            conformed.where(~rejected if good else rejected)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .option("path", path)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        queries.append(q)
+    for q in queries:
+        _run(q)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows written per micro-batch under ``path/batch=N`` (without the batch column)."""
+    """The committed rows of a streaming file sink."""
     return spark.read.parquet(path).select(*columns)
 
 
+def _write_snapshot(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Write one epoch's complete result into a directory of its own attempt.
+
+    A replayed epoch writes a second, identical snapshot beside the first
+    instead of replacing it, so nothing is deleted.
+    """
+    batch.write.parquet(f"{out}/epoch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+
 def _latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest epoch's committed snapshot (one attempt if it was replayed)."""
     snaps = spark.read.parquet(out)
-    last = snaps.select(F.max("epoch")).scalar()
-    return snaps.where(F.col("epoch") == last).drop("epoch")
+    last = snaps.where(F.col("epoch") == snaps.select(F.max("epoch")).scalar())
+    one = last.where(F.col("attempt") == last.select(F.min("attempt")).scalar())
+    return one.drop("epoch", "attempt")
 
 
 def ledger_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -111,8 +126,7 @@ def ledger_stats_stream(spark: SparkSession, source: str, out: str, checkpoint:
     per_table = L.per_run_table_state(reader)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        L.run_stats(batch).write.mode("overwrite").parquet(
-            f"{out}/epoch={batch_id}")
+        _write_snapshot(L.run_stats(batch), out, batch_id)
 
     q = (
         per_table.writeStream.outputMode("complete").foreachBatch(write_batch)
@@ -138,7 +152,7 @@ def landing_watch_stream(spark: SparkSession, source: str, root: str, out: str,
     counts = LF.landed_part_counts(reader, root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        _write_snapshot(batch, out, batch_id)
 
     q = (
         counts.writeStream.outputMode("complete").foreachBatch(write_batch)

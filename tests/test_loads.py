@@ -151,3 +151,15 @@ def test_parquet_landing_has_column_statistics(spark, raw):
     for i in range(meta.num_columns):
         stats = meta.row_group(0).column(i).statistics
         assert stats is not None and stats.has_min_max
+
+
+def test_failed_atomic_append_leaves_table_unchanged(spark, raw):
+    target = sinks.JdbcTarget(derby_memory_url(f"t_{uuid.uuid4().hex[:8]}"), DERBY_DRIVER)
+    sinks.append_table(raw, target, '"dbo"."raw_src"', atomic=True)
+    # The batch fails at its last rows, after earlier rows were sent.
+    late = raw.withColumn("n", F.monotonically_increasing_id())
+    top = late.agg(F.max("n")).first()[0]
+    failing = late.where(F.when(F.col("n") == top, F.raise_error(F.lit("made-up failure"))).isNull()).drop("n")
+    with pytest.raises(Exception):
+        sinks.append_table(failing, target, '"dbo"."raw_src"', atomic=True)
+    assert _multiset(sinks.read_table(spark, target, '"dbo"."raw_src"')) == _multiset(raw)
