@@ -80,3 +80,49 @@ def register_view(spark: SparkSession, root: str, schema_name: str, table_name:
     df = read_published(spark, root, schema_name, table_name)
     df.createOrReplaceTempView(view or table_name)
     return df
+
+
+def file_inventory(spark: SparkSession, root: str, dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
+    """Every part file of every published load under ``root``, with bytes and rows.
+
+    Files are listed without reading their content (one listing over all
+    published directories); rows are counted per file from the data, so a
+    header-only file reports zero rows.  Only published directories are
+    looked at, so files of failed attempts and placeholders never appear.
+    """
+    pub = L.published_loads(Ledger(spark, root).read()).select(
+        "schema_name", "table_name", "run_id", "path", "format", "schema_json").collect()
+    if not pub:
+        return spark.createDataFrame(
+            [], "schema_name string, table_name string, run_id string, path string, bytes bigint, n_rows bigint")
+    loads_df = spark.createDataFrame(
+        [(r["schema_name"], r["table_name"], r["run_id"], r["path"]) for r in pub],
+        "schema_name string, table_name string, run_id string, dir string")
+    listing = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
+        .load([r["path"] for r in pub])
+        .select("path", F.col("length").alias("bytes"),
+                F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("file_dir"))
+    )
+    groups: dict[tuple[str, str], list[str]] = {}
+    for r in pub:
+        groups.setdefault((r["format"], r["schema_json"]), []).append(r["path"])
+    counts = None
+    for (fmt, schema_json), paths in groups.items():
+        c = (
+            read_landing(spark, paths, fmt, schema_of(schema_json), dialect)
+            .select(F.col("_metadata.file_path").alias("path"))
+            .groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    # Directory strings in the ledger and in the listing may differ in their
+    # URI form (file:/x against /x), so they are matched by their path part.
+    norm = F.regexp_replace(F.col("file_dir"), r"^file:(//)?", "")
+    with_dir = listing.withColumn("dir_key", norm)
+    loads_df = loads_df.withColumn("dir_key", F.regexp_replace("dir", r"^file:(//)?", ""))
+    return (
+        with_dir.join(loads_df, "dir_key")
+        .join(counts, "path", "left")
+        .select("schema_name", "table_name", "run_id", "path", "bytes",
+                F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
+    )

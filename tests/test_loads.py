@@ -163,3 +163,20 @@ def test_failed_atomic_append_leaves_table_unchanged(spark, raw):
     with pytest.raises(Exception):
         sinks.append_table(failing, target, '"dbo"."raw_src"', atomic=True)
     assert _multiset(sinks.read_table(spark, target, '"dbo"."raw_src"')) == _multiset(raw)
+
+
+def test_file_inventory_counts_rows_per_file(spark, raw):
+    from lakeport.sources.landed import file_inventory
+
+    spec = _spec(spark, raw.repartition(3))
+    spec.dialect = sinks.CsvDialect(max_records_per_file=500)
+    loads.full_load(spark, spec, tables=[RAW])
+    empty = loads.LoadSpec(TableSource(spark, {("dbo", "empty"): raw.limit(0)}), spec.root)
+    loads.full_load(spark, empty, tables=[("dbo", "empty")])
+    inv = file_inventory(spark, spec.root).collect()
+    per_table = {}
+    for r in inv:
+        per_table.setdefault(r.table_name, []).append(r.n_rows)
+    assert sum(per_table["raw_src"]) == raw.count()
+    assert max(per_table["raw_src"]) <= 500
+    assert per_table["empty"] == [0]
