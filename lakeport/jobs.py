@@ -212,21 +212,10 @@ def rule_errors_job(spark, d):
     return selection.rule_errors(table(spark, d, "selection_rules"), table(spark, d, "catalog_tables"))
 
 
-def scan_selected(spark: SparkSession, source: TableSource, rules: DataFrame) -> DataFrame:
-    """Scan exactly the tables the rules select and count each one's rows.
-
-    An invalid rule list (such as an unknown rule type) or an empty selection
-    is an error.
-    """
-    errors = selection.rule_errors(rules, source.catalog()).collect()
-    if errors:
-        raise ValueError(f"rules cannot run: {errors[0]['reason']}")
-    picked = selection.select_tables(rules, source.catalog()).select("schema_name", "table_name").collect()
-    counts = {
-        r["table_name"].lower(): source.scan(r["schema_name"], r["table_name"])
-        for r in sorted(picked, key=lambda r: r["table_name"])
-    }
-    return checks.row_count(counts)
+def scan_selected_counts(source: TableSource, rules: DataFrame) -> DataFrame:
+    """Row counts of the tables a rule list selects, by lower-case table name."""
+    scans = selection.scan_selected(source, rules)
+    return checks.row_count({t.lower(): df for (_, t), df in scans.items()})
 
 
 def scan_selected_job(spark, d):
@@ -237,7 +226,7 @@ def scan_selected_job(spark, d):
         selection.Rule("tpch", "part", "include", rule_id="2"),
         selection.Rule("tpch", "region", "exclude", rule_id="3"),
     ])
-    return scan_selected(spark, source, rules)
+    return scan_selected_counts(source, rules)
 
 
 # ---------------------------------------------------------------- conform

@@ -165,3 +165,19 @@ def select_tables(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     selected = _selected(r, catalog)
     invalid = _errors(r, selected).select("mapping_id")
     return selected.join(invalid, "mapping_id", "left_anti")
+
+
+def scan_selected(source, rules: DataFrame) -> dict[tuple[str, str], DataFrame]:
+    """Scan exactly the tables a rule list selects from a source's catalog.
+
+    An invalid rule list (such as a rule type other than selection) or an
+    empty selection is an error.
+    """
+    catalog = source.catalog()
+    r = rules.select(*RULE_COLUMNS).dropDuplicates()
+    selected = _selected(r, catalog)
+    errors = _errors(r, selected).collect()
+    if errors:
+        raise ValueError(f"mapping {errors[0]['mapping_id']} cannot run: {errors[0]['reason']}")
+    picked = sorted({(x["schema_name"], x["table_name"]) for x in selected.collect()})
+    return {key: source.scan(*key) for key in picked}

@@ -73,3 +73,18 @@ def test_matching_equals_brute_force(spark, names, patterns):
     want = sorted(i for i, (s, t) in enumerate(names)
                   if any(python_match(s, sp) and python_match(t, tp) for sp, tp in patterns))
     assert got == want
+
+
+def test_scan_selected_refuses_invalid_or_empty_rules(spark):
+    import pytest
+
+    from lakeport.sources.tables import TableSource
+
+    src = TableSource(spark, {("tpch", "region"): spark.range(3).toDF("r"), ("tpch", "nation"): spark.range(5).toDF("n")})
+    ok = S.scan_selected(src, S.rules_frame(spark, [S.Rule("tpch", "%ion", rule_id="1"),
+                                                     S.Rule("tpch", "region", "exclude", rule_id="2")]))
+    assert list(ok) == [("tpch", "nation")] and ok[("tpch", "nation")].count() == 5
+    with pytest.raises(ValueError, match="unknown_rule_type"):
+        S.scan_selected(src, S.rules_frame(spark, [S.Rule("tpch", "%", rule_type="transformation")]))
+    with pytest.raises(ValueError, match="empty_selection"):
+        S.scan_selected(src, S.rules_frame(spark, [S.Rule("tpch", "nothing")]))
