@@ -16,12 +16,36 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Split:
-    """Parallel ranges of a numeric, date or timestamp column."""
+    """Parallel ranges of a numeric, date or timestamp column.
+
+    By default the ranges have equal width between ``lower`` and ``upper``
+    (taken from the column's MIN and MAX when not given).  ``boundaries``
+    (ascending values, such as approximate quantiles computed over the
+    previous landing of the table) cut ranges of about equal row counts
+    instead, so a skewed column does not leave most rows in one task.
+    """
 
     column: str
     num_partitions: int = 8
     lower: object | None = None
     upper: object | None = None
+    boundaries: tuple | None = None
+
+    def predicates(self, quote_column) -> list[str]:
+        """WHERE clauses, one per range, that together cover every row once."""
+        col = quote_column(self.column)
+
+        def lit(v):
+            return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "''") + "'"
+
+        cuts = sorted(set(self.boundaries or ()))
+        if not cuts:
+            return ["1=1"]
+        preds = [f"{col} < {lit(cuts[0])} OR {col} IS NULL"]
+        for lo, hi in zip(cuts, cuts[1:]):
+            preds.append(f"{col} >= {lit(lo)} AND {col} < {lit(hi)}")
+        preds.append(f"{col} >= {lit(cuts[-1])}")
+        return preds
 
 
 class Source:
@@ -92,7 +116,11 @@ class JdbcSource(Source):
         r = self.spark.read.format("jdbc").option("url", self.url).options(**self.properties)
         if self.driver:
             r = r.option("driver", self.driver)
-        return r.option("fetchsize", str(self.fetchsize)).option("preferTimestampNTZ", "true")
+        # MIN/MAX/COUNT run inside the database when Spark asks for them.
+        return (
+            r.option("fetchsize", str(self.fetchsize)).option("preferTimestampNTZ", "true")
+            .option("pushDownAggregate", "true")
+        )
 
     def query(self, sql: str) -> DataFrame:
         return self._reader().option("query", sql).load()
@@ -134,6 +162,13 @@ class JdbcSource(Source):
         r = self._reader().option("dbtable", self.quote(schema_name, table_name))
         if split is None:
             return r.load()
+        if split.boundaries:
+            props = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.properties}
+            if self.driver:
+                props["driver"] = self.driver
+            preds = split.predicates(lambda c: '"{}"'.format(c.replace('"', '""')))
+            return self.spark.read.jdbc(self.url, self.quote(schema_name, table_name),
+                                        predicates=preds, properties=props)
         lo, hi = split.lower, split.upper
         if lo is None or hi is None:
             lo, hi = self.bounds(schema_name, table_name, split.column)

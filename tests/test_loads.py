@@ -180,3 +180,14 @@ def test_file_inventory_counts_rows_per_file(spark, raw):
     assert sum(per_table["raw_src"]) == raw.count()
     assert max(per_table["raw_src"]) <= 500
     assert per_table["empty"] == [0]
+
+
+def test_jdbc_scan_with_balanced_boundaries(spark, raw):
+    from lakeport.operators.checks import balanced_splits
+
+    url = derby_memory_url(f"t_{uuid.uuid4().hex[:8]}")
+    sinks.append_table(raw, sinks.JdbcTarget(url, DERBY_DRIVER), '"dbo"."raw_src"')
+    cuts = tuple(r.boundary for r in balanced_splits(raw, "empid", 8).collect())
+    df = JdbcSource(spark, url, DERBY_DRIVER).scan(*RAW, Split("empid", boundaries=cuts))
+    assert df.rdd.getNumPartitions() == len(set(cuts)) + 1
+    assert _multiset(df) == _multiset(raw)
