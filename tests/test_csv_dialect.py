@@ -9,6 +9,8 @@ import uuid
 from collections import Counter
 
 import duckdb
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from lakeport.operators import sinks
@@ -116,3 +118,22 @@ def test_golden_seed_rows(spark):
         "104,Dan,31,Male,Florida,2023-02-07,2023-06-16 00:00:00.000000",
         "105,Lily,27,Female,Cannes,2023-01-30,2023-06-16 00:00:00.000000",
     ]
+
+
+TEXT = st.one_of(st.none(), st.text(
+    alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters=""), max_size=12))
+ROW = st.tuples(
+    st.one_of(st.none(), st.integers(-2**31, 2**31 - 1)),
+    TEXT,
+    st.one_of(st.none(), st.dates(dt.date(1900, 1, 1), dt.date(2100, 12, 31))),
+    st.one_of(st.none(), st.datetimes(dt.datetime(1900, 1, 1), dt.datetime(2100, 12, 31))),
+    st.one_of(st.none(), st.floats(allow_nan=False, width=64)),
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(ROW, max_size=20))
+def test_random_rows_round_trip(spark, rows):
+    df = spark.createDataFrame(rows, "i int, s string, d date, t timestamp_ntz, f double")
+    _, back = _round_trip(spark, df)
+    assert Counter(back.collect()) == Counter(df.collect())
