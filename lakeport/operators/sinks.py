@@ -82,28 +82,39 @@ def _nested(dt: T.DataType) -> bool:
     return isinstance(dt, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
 
 
+def _as_text(dt: T.DataType) -> bool:
+    return _nested(dt) or isinstance(dt, T.BinaryType)
+
+
 def to_csv_columns(df: DataFrame) -> DataFrame:
-    """Nested columns become JSON text, since CSV holds only atomic values."""
-    return df.select(*[
-        F.to_json(F.col(f.name)).alias(f.name) if _nested(f.dataType) else F.col(f.name)
-        for f in df.schema.fields
-    ])
+    """Nested columns become JSON text and binary columns base64 text, since CSV
+    holds only atomic text values."""
+    def out(f: T.StructField):
+        if _nested(f.dataType):
+            return F.to_json(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.BinaryType):
+            return F.base64(F.col(f.name)).alias(f.name)
+        return F.col(f.name)
+    return df.select(*[out(f) for f in df.schema.fields])
 
 
 def csv_file_schema(schema: T.StructType) -> T.StructType:
-    """The schema of the CSV files themselves: nested columns as strings."""
+    """The schema of the CSV files themselves: nested and binary columns as strings."""
     return T.StructType([
-        T.StructField(f.name, T.StringType(), True, f.metadata) if _nested(f.dataType) else f
+        T.StructField(f.name, T.StringType(), True, f.metadata) if _as_text(f.dataType) else f
         for f in schema.fields
     ])
 
 
 def from_csv_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Parse JSON text back into the stored nested types."""
-    return df.select(*[
-        F.from_json(F.col(f.name), f.dataType).alias(f.name) if _nested(f.dataType) else F.col(f.name)
-        for f in schema.fields
-    ])
+    """Parse JSON and base64 text back into the stored types."""
+    def back(f: T.StructField):
+        if _nested(f.dataType):
+            return F.from_json(F.col(f.name), f.dataType).alias(f.name)
+        if isinstance(f.dataType, T.BinaryType):
+            return F.unbase64(F.col(f.name)).alias(f.name)
+        return F.col(f.name)
+    return df.select(*[back(f) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, dialect: CsvDialect = LOAD_DIALECT, mode: str = "errorifexists") -> None:

@@ -137,3 +137,17 @@ def test_random_rows_round_trip(spark, rows):
     df = spark.createDataFrame(rows, "i int, s string, d date, t timestamp_ntz, f double")
     _, back = _round_trip(spark, df)
     assert Counter(back.collect()) == Counter(df.collect())
+
+
+def test_other_atomic_types_round_trip(spark):
+    import decimal
+
+    rows = [
+        (decimal.Decimal("12.34"), True, bytearray(b"\x00\x01,\n"), dt.datetime(2024, 5, 6, 7, 8, 9, 10), 1.5),
+        (None, None, None, None, None),
+        (decimal.Decimal("-0.01"), False, bytearray(b""), dt.datetime(1999, 12, 31, 23, 59, 59), float("inf")),
+    ]
+    df = spark.createDataFrame(rows, "m decimal(18,2), b boolean, raw binary, t timestamp, f double")
+    _, back = _round_trip(spark, df)
+    assert back.schema == df.schema
+    assert Counter(back.collect()) == Counter(df.collect())
