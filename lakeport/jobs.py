@@ -246,7 +246,11 @@ def conform_summary_job(spark, d):
 
 
 def raw_src_spec(spark, d, root, fmt="csv") -> loads.LoadSpec:
-    """Mapping 1 over the catalog, with dbo.raw_src served from the raw_src table."""
+    """Mapping 1 over the catalog, with dbo.raw_src served from the raw_src table.
+
+    The split on empid is what a database source of the same table would use
+    for its eight parallel ranges; the Parquet table is read in file splits.
+    """
     catalog = table(spark, d, "catalog_tables")
     source = TableSource(spark, {("dbo", "raw_src"): f"{d}/raw_src.parquet"}, catalog=catalog)
     return loads.LoadSpec(

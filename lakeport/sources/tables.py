@@ -64,7 +64,10 @@ class TableSource(Source):
     """Tables served from Parquet paths or ready DataFrames, keyed by (schema, table).
 
     ``catalog`` lists every key.  A key whose path cannot be read fails when
-    it is scanned, as an unreadable source table does.
+    it is scanned, as an unreadable source table does.  Scans run in parallel
+    file splits (``spark.sql.files.maxPartitionBytes``); a ``Split`` given for
+    a database source is accepted and has nothing to add here, since cutting
+    a file scan by value ranges would only read the files more than once.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[tuple[str, str], str | DataFrame],
