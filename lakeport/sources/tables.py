@@ -14,6 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+def _sql_literal(v) -> str:
+    return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "''") + "'"
+
+
 @dataclass(frozen=True)
 class Split:
     """Parallel ranges of a numeric, date or timestamp column.
@@ -23,6 +27,11 @@ class Split:
     (ascending values, such as approximate quantiles computed over the
     previous landing of the table) cut ranges of about equal row counts
     instead, so a skewed column does not leave most rows in one task.
+
+    A single value can hold a large share of the rows (a placeholder id), and
+    no range of the split column can cut it.  ``hot_values`` lists such
+    values (for example from ``hot_keys`` over the previous landing); each is
+    read in ``hot_parts`` ranges of the numeric ``hot_column`` instead.
     """
 
     column: str
@@ -30,21 +39,51 @@ class Split:
     lower: object | None = None
     upper: object | None = None
     boundaries: tuple | None = None
+    hot_values: tuple = ()
+    hot_column: str | None = None
+    hot_parts: int = 8
 
     def predicates(self, quote_column) -> list[str]:
         """WHERE clauses, one per range, that together cover every row once."""
         col = quote_column(self.column)
-
-        def lit(v):
-            return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "''") + "'"
-
         cuts = sorted(set(self.boundaries or ()))
         if not cuts:
-            return ["1=1"]
-        preds = [f"{col} < {lit(cuts[0])} OR {col} IS NULL"]
-        for lo, hi in zip(cuts, cuts[1:]):
-            preds.append(f"{col} >= {lit(lo)} AND {col} < {lit(hi)}")
-        preds.append(f"{col} >= {lit(cuts[-1])}")
+            preds = ["1=1"]
+        else:
+            preds = [f"({col} < {_sql_literal(cuts[0])} OR {col} IS NULL)"]
+            for lo, hi in zip(cuts, cuts[1:]):
+                preds.append(f"({col} >= {_sql_literal(lo)} AND {col} < {_sql_literal(hi)})")
+            preds.append(f"{col} >= {_sql_literal(cuts[-1])}")
+        if self.hot_values:
+            hot = ", ".join(_sql_literal(v) for v in self.hot_values)
+            preds = [f"{p} AND ({col} IS NULL OR {col} NOT IN ({hot}))" for p in preds]
+        return preds
+
+    def hot_predicates(self, quote_column, bounds: dict) -> list[str]:
+        """Ranges of ``hot_column`` within each hot value; ``bounds`` maps value to (min, max)."""
+        col, salt = quote_column(self.column), quote_column(self.hot_column)
+        preds = []
+        for v in self.hot_values:
+            eq = f"{col} = {_sql_literal(v)}"
+            lo, hi = bounds.get(v, (None, None))
+            if lo is None or hi is None or hi == lo:
+                preds.append(eq)
+                continue
+            step = (hi - lo) / self.hot_parts
+            cuts = sorted({lo + step * i for i in range(1, self.hot_parts)})
+            if isinstance(lo, int):
+                cuts = sorted({int(c) for c in cuts} - {lo})
+            edges = [None, *cuts, None]
+            for a, b in zip(edges, edges[1:]):
+                part = [eq]
+                if a is not None:
+                    part.append(f"{salt} >= {_sql_literal(a)}")
+                if b is not None:
+                    part.append(f"{salt} < {_sql_literal(b)}")
+                clause = " AND ".join(part)
+                if a is None:
+                    clause = f"{eq} AND ({salt} IS NULL OR {salt} < {_sql_literal(b)})" if b is not None else eq
+                preds.append(clause)
         return preds
 
 
@@ -165,13 +204,8 @@ class JdbcSource(Source):
         r = self._reader().option("dbtable", self.quote(schema_name, table_name))
         if split is None:
             return r.load()
-        if split.boundaries:
-            props = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.properties}
-            if self.driver:
-                props["driver"] = self.driver
-            preds = split.predicates(lambda c: '"{}"'.format(c.replace('"', '""')))
-            return self.spark.read.jdbc(self.url, self.quote(schema_name, table_name),
-                                        predicates=preds, properties=props)
+        if split.boundaries or split.hot_values:
+            return self._scan_predicates(schema_name, table_name, split)
         lo, hi = split.lower, split.upper
         if lo is None or hi is None:
             lo, hi = self.bounds(schema_name, table_name, split.column)
@@ -189,6 +223,28 @@ class JdbcSource(Source):
         )
 
 
+    def _scan_predicates(self, schema_name: str, table_name: str, split: Split) -> DataFrame:
+        """One partition per WHERE clause: quantile ranges, then ranges inside hot values."""
+        def q(c):
+            return '"{}"'.format(c.replace('"', '""'))
+        preds = split.predicates(q)
+        if split.hot_values:
+            if split.hot_column is None:
+                raise ValueError("hot_values need a hot_column to cut them")
+            hot = ", ".join(_sql_literal(v) for v in split.hot_values)
+            rows = self.query(
+                f"SELECT {q(split.column)} AS v, MIN({q(split.hot_column)}) AS lo, MAX({q(split.hot_column)}) AS hi "
+                f"FROM {self.quote(schema_name, table_name)} WHERE {q(split.column)} IN ({hot}) "
+                f"GROUP BY {q(split.column)}"
+            ).collect()
+            preds += split.hot_predicates(q, {r[0]: (r[1], r[2]) for r in rows})
+        props = {"fetchsize": str(self.fetchsize), "preferTimestampNTZ": "true", **self.properties}
+        if self.driver:
+            props["driver"] = self.driver
+        return self.spark.read.jdbc(self.url, self.quote(schema_name, table_name),
+                                    predicates=preds, properties=props)
+
+
 def derby_memory_url(name: str) -> str:
     """URL of an in-process Derby database held in JVM memory (no server, no port)."""
     return f"jdbc:derby:memory:{name};create=true"

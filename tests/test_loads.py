@@ -191,3 +191,19 @@ def test_jdbc_scan_with_balanced_boundaries(spark, raw):
     df = JdbcSource(spark, url, DERBY_DRIVER).scan(*RAW, Split("empid", boundaries=cuts))
     assert df.rdd.getNumPartitions() == len(set(cuts)) + 1
     assert _multiset(df) == _multiset(raw)
+
+
+def test_jdbc_scan_cuts_a_hot_value_by_a_second_column(spark, raw):
+    from lakeport.operators.checks import balanced_splits, hot_keys
+
+    url = derby_memory_url(f"t_{uuid.uuid4().hex[:8]}")
+    sinks.append_table(raw, sinks.JdbcTarget(url, DERBY_DRIVER), '"dbo"."raw_src"')
+    cuts = tuple(r.boundary for r in balanced_splits(raw, "empid", 8).collect())
+    hot = tuple(r.empid for r in hot_keys(raw, "empid", 0.05).collect())
+    assert hot
+    split = Split("empid", boundaries=cuts, hot_values=hot, hot_column="age", hot_parts=4)
+    df = JdbcSource(spark, url, DERBY_DRIVER).scan(*RAW, split)
+    assert df.rdd.getNumPartitions() == len(set(cuts)) + 1 + 4 * len(hot)
+    assert _multiset(df) == _multiset(raw)
+    per_part = df.withColumn("p", F.spark_partition_id()).where(F.col("empid").isin(*hot))
+    assert per_part.select("p").distinct().count() > 1
