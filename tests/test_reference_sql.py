@@ -16,3 +16,11 @@ SQL = reference_sql()
 def test_job_matches_reference_sql(spark, sf001, name):
     job = getattr(jobs, f"{name}_job")
     assert_same(job(spark, sf001), SQL[name], sf001)
+
+
+def test_ledger_anomalies_do_not_depend_on_block_size(spark, sf001):
+    from lakeport.operators import ledger
+
+    led = jobs.table(spark, sf001, "load_ledger")
+    assert_same(ledger.ledger_anomalies(led, block=64), SQL["ledger_anomalies"], sf001)
+    assert_same(ledger.ledger_anomalies(led, block=7), SQL["ledger_anomalies"], sf001)
