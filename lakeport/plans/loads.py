@@ -91,6 +91,9 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
         return {**base, "state": "errored", "n_rows": None, "error": _error_text(exc)}
     try:
         ledger.append([{**base, "state": "loading", "schema_json": schema_json}])
+        # The count is taken inside the write stage itself (the copy has no
+        # shuffle), where each task's result counts once even when a lost
+        # executor makes Spark run the task again.
         obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
         _MADE_HERE.add(path)
