@@ -50,6 +50,17 @@ class Ledger:
         self._lock = threading.Lock()
         self._next_seq: int | None = None
         self._pending: list[tuple] | None = None
+        self._deferred: list[dict] = []
+
+    def defer(self, rows: list[dict]) -> None:
+        """Stage rows to be written with the next append, in one file and in order.
+
+        Used for a run's queued rows, which need not reach storage before
+        its first table starts loading.
+        """
+        at = now()
+        with self._lock:
+            self._deferred = [*self._deferred, *({"recorded_at": at, **r} for r in rows)]
 
     def hold(self) -> None:
         """Collect appended rows in memory until :meth:`flush` writes them in one file.
@@ -60,6 +71,8 @@ class Ledger:
         self._pending = []
 
     def flush(self) -> None:
+        if self._deferred:
+            self.append([])
         with self._lock:
             rows, self._pending = self._pending, None
             if rows:
@@ -93,6 +106,10 @@ class Ledger:
     def append(self, rows: list[dict]) -> list[int]:
         """Append rows (dicts of ledger columns); assigns seq and recorded_at."""
         with self._lock:
+            deferred, self._deferred = self._deferred, []
+            rows = [*deferred, *rows]
+            if not rows:
+                return []
             seq = self._seq_start()
             stamped = []
             for i, r in enumerate(rows):

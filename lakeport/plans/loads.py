@@ -63,6 +63,11 @@ def selected_tables(spec: LoadSpec) -> list[tuple[str, str]]:
     """The (schema, table) pairs the spec's rules select from its catalog."""
     catalog = spec.catalog if spec.catalog is not None else spec.source.catalog()
     rules = spec.rules.where(F.col("mapping_id") == spec.mapping_id)
+    # One mapping has a handful of rules; when none of their schema patterns
+    # has a wildcard, only those schemas of the catalog can match.
+    schemas = [r[0] for r in rules.select("schema_name").distinct().collect()]
+    if schemas and all(p is not None and "%" not in p for p in schemas):
+        catalog = catalog.where(F.lower("schema_name").isin(sorted({p.lower() for p in schemas})))
     rows = select_tables(rules, catalog).select("schema_name", "table_name").collect()
     if not rows:
         raise ValueError(f"mapping {spec.mapping_id} selects no table")
@@ -86,8 +91,7 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
             schema_name, table_name, spec.split_for(schema_name, table_name))
         schema_json = df.schema.json()
     except Exception as exc:  # an unreadable table is an attempt that failed
-        ledger.append([{**base, "state": "loading"}])
-        ledger.append([{**base, "state": "errored", "error": _error_text(exc)}])
+        ledger.append([{**base, "state": "loading"}, {**base, "state": "errored", "error": _error_text(exc)}])
         return {**base, "state": "errored", "n_rows": None, "error": _error_text(exc)}
     try:
         ledger.append([{**base, "state": "loading", "schema_json": schema_json}])
@@ -139,7 +143,7 @@ def full_load(spark: SparkSession, spec: LoadSpec, tables: list[tuple[str, str]]
     ledger = ledger or Ledger(spark, spec.root)
     run_id = run_id or new_run_id()
     started = now()
-    ledger.append([
+    ledger.defer([
         dict(run_id=run_id, mapping_id=spec.mapping_id, schema_name=s, table_name=t, kind="full",
              state="queued", run_started_at=started)
         for s, t in tables
