@@ -92,3 +92,12 @@ def test_storage_total_row_exists_without_files(spark):
     led, files = _ledger(spark, LEDGER), _files(spark, [])
     rows = landing.storage_by_schema(files, led).collect()
     assert [(r.level, r.n_files, r.bytes) for r in rows] == [("total", 0, 0)]
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from lakeport.__main__ import job_names, main
+
+    assert "load_stats" in job_names() and "full_load_csv" in job_names()
+    out = str(tmp_path / "stats")
+    assert main(["load_stats", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == ledger.load_stats(spark.read.parquet(f"{sf0001}/load_ledger.parquet")).count()
