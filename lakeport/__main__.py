@@ -1,6 +1,6 @@
 """Run one ready-made job over a folder of tables and write its result.
 
-    spark-submit --py-files lakeport.zip -m lakeport JOB FOLDER OUTPUT [--format parquet|csv]
+    spark-submit --py-files lakeport.zip lakeport/__main__.py JOB FOLDER OUTPUT [--format parquet|csv]
     python -m lakeport load_stats /data/tables /data/reports/load_stats
 
 JOB is a job name from ``lakeport.jobs`` without its ``_job`` suffix.
