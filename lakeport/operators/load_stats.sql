@@ -18,6 +18,6 @@ agg AS (
 SELECT runs.run_id, runs.mapping_id, tables_selected, tables_loaded, tables_loading, tables_queued,
        tables_errored, n_rows, started_at, ended_at,
        date_diff('microsecond', started_at, ended_at) / 1e6 AS elapsed_seconds,
-       CAST(100.0 * tables_loaded / tables_selected AS DOUBLE) AS progress_pct,
+       CAST(100.0 AS DOUBLE) * tables_loaded / tables_selected AS progress_pct,
        tables_loaded = tables_selected AS succeeded
 FROM agg JOIN runs USING (run_id)
