@@ -188,13 +188,18 @@ class JdbcSource(Source):
             "schema_name", "table_name", "table_type",
         )
 
-    @staticmethod
-    def quote(schema_name: str, table_name: str) -> str:
-        return '"{}"."{}"'.format(schema_name.replace('"', '""'), table_name.replace('"', '""'))
+    def ident(self, name: str) -> str:
+        """A quoted identifier: backticks for MySQL and MariaDB, ANSI double quotes otherwise."""
+        if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            return "`{}`".format(name.replace("`", "``"))
+        return '"{}"'.format(name.replace('"', '""'))
+
+    def quote(self, schema_name: str, table_name: str) -> str:
+        return f"{self.ident(schema_name)}.{self.ident(table_name)}"
 
     def bounds(self, schema_name: str, table_name: str, column: str):
         """MIN and MAX of the split column, computed inside the database."""
-        col = '"{}"'.format(column.replace('"', '""'))
+        col = self.ident(column)
         row = self.query(
             f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {self.quote(schema_name, table_name)}"
         ).first()
@@ -225,8 +230,7 @@ class JdbcSource(Source):
 
     def _scan_predicates(self, schema_name: str, table_name: str, split: Split) -> DataFrame:
         """One partition per WHERE clause: quantile ranges, then ranges inside hot values."""
-        def q(c):
-            return '"{}"'.format(c.replace('"', '""'))
+        q = self.ident
         preds = split.predicates(q)
         if split.hot_values:
             if split.hot_column is None:
