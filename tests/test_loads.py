@@ -207,3 +207,14 @@ def test_jdbc_scan_cuts_a_hot_value_by_a_second_column(spark, raw):
     assert _multiset(df) == _multiset(raw)
     per_part = df.withColumn("p", F.spark_partition_id()).where(F.col("empid").isin(*hot))
     assert per_part.select("p").distinct().count() > 1
+
+
+def test_incremental_window_is_pushed_into_the_database(spark, raw):
+    url = derby_memory_url(f"t_{uuid.uuid4().hex[:8]}")
+    sinks.append_table(raw, sinks.JdbcTarget(url, DERBY_DRIVER), '"dbo"."raw_src"')
+    src = JdbcSource(spark, url, DERBY_DRIVER).scan(*RAW, Split("empid", 4))
+    low = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    window = src.where(F.col("src_dts").isNotNull() & (F.col("src_dts") > low))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(src_dts" in plan and "PushedFilters" in plan
+    assert _multiset(window) == _multiset(raw.where(F.col("src_dts") > low))
