@@ -270,3 +270,29 @@ def append_increment(spark: SparkSession, spec: LoadSpec, schema_name: str, tabl
                         run_started_at=started)])
     return load_table(spec, ledger, run_id, started, schema_name, table_name, "incremental", 1,
                       rows=rows, bookmark=bookmark)
+
+
+def split_from_landing(spark: SparkSession, root: str, schema_name: str, table_name: str, column: str,
+                       num_partitions: int = 16, hot_column: str | None = None,
+                       hot_parts: int = 8) -> Split | None:
+    """Ranges for the next database scan of a table, taken from its current landing.
+
+    Approximate quantiles of the split column over the visible landing give
+    ranges of about equal row counts; with ``hot_column``, values holding more
+    than one range's share of rows are cut further by that column.  Reading
+    the landing costs the lake, not the database.  None when nothing is landed.
+    """
+    from lakeport.operators.checks import balanced_splits, hot_keys
+    from lakeport.sources.landed import read_published
+
+    try:
+        landed_rows = read_published(spark, root, schema_name, table_name)
+    except ValueError:
+        return None
+    cuts = tuple(r.boundary for r in balanced_splits(landed_rows, column, num_partitions).collect()
+                 if r.boundary is not None)
+    hot: tuple = ()
+    if hot_column is not None:
+        hot = tuple(r[column] for r in hot_keys(landed_rows, column, 1.0 / num_partitions).collect())
+    return Split(column, num_partitions, boundaries=cuts or None, hot_values=hot,
+                 hot_column=hot_column, hot_parts=hot_parts)

@@ -218,3 +218,17 @@ def test_incremental_window_is_pushed_into_the_database(spark, raw):
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(src_dts" in plan and "PushedFilters" in plan
     assert _multiset(window) == _multiset(raw.where(F.col("src_dts") > low))
+
+
+def test_reload_uses_ranges_from_the_previous_landing(spark, raw):
+    url = derby_memory_url(f"t_{uuid.uuid4().hex[:8]}")
+    sinks.append_table(raw, sinks.JdbcTarget(url, DERBY_DRIVER), '"dbo"."raw_src"')
+    source = JdbcSource(spark, url, DERBY_DRIVER)
+    spec = loads.LoadSpec(source, fresh_dir(spark, "t-balanced"), split={RAW: Split("empid", 4)})
+    assert loads.split_from_landing(spark, spec.root, *RAW, "empid") is None
+    loads.full_load(spark, spec, tables=[RAW])
+    split = loads.split_from_landing(spark, spec.root, *RAW, "empid", 16, hot_column="age", hot_parts=2)
+    assert split.boundaries and split.hot_values
+    spec.split = {RAW: split}
+    loads.reload(spark, spec, tables=[RAW])
+    assert _multiset(read_published(spark, spec.root, *RAW)) == _multiset(raw)
