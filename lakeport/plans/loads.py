@@ -296,3 +296,20 @@ def split_from_landing(spark: SparkSession, root: str, schema_name: str, table_n
         hot = tuple(r[column] for r in hot_keys(landed_rows, column, 1.0 / num_partitions).collect())
     return Split(column, num_partitions, boundaries=cuts or None, hot_values=hot,
                  hot_column=hot_column, hot_parts=hot_parts)
+
+
+def start(spark: SparkSession, spec: LoadSpec) -> tuple[str, RunResult]:
+    """Start the spec's mapping the way its ledger says: first start, reload or resume.
+
+    No run of the mapping yet: a full load.  Its latest run finished (every
+    table loaded or errored): a reload into a new run.  Its latest run stopped
+    part way: a resume of that run.  Returns the start mode and the result.
+    """
+    led = Ledger(spark, spec.root).read().where(F.col("mapping_id") == spec.mapping_id)
+    last = L.dedup(led).agg(F.max_by("run_id", "seq")).first()[0]
+    if last is None:
+        return "start-replication", full_load(spark, spec)
+    finished = L.run_status(led.where(F.col("run_id") == last)).first()["finished"]
+    if finished:
+        return "reload-target", reload(spark, spec)
+    return "resume-processing", resume(spark, spec, last)

@@ -232,3 +232,25 @@ def test_reload_uses_ranges_from_the_previous_landing(spark, raw):
     spec.split = {RAW: split}
     loads.reload(spark, spec, tables=[RAW])
     assert _multiset(read_published(spark, spec.root, *RAW)) == _multiset(raw)
+
+
+def test_start_picks_first_start_reload_or_resume(spark, raw, sf0001):
+    from lakeport.sources.selection import Rule, rules_frame
+
+    nation = spark.read.parquet(f"{sf0001}/nation.parquet")
+    rules = rules_frame(spark, [Rule("dbo", "raw_src", rule_id="1"), Rule("tpch", "nation", rule_id="2")])
+    spec = loads.LoadSpec(TableSource(spark, {RAW: raw, ("tpch", "nation"): _fail(nation)}),
+                          fresh_dir(spark, "t-start"), rules)
+    mode, first = loads.start(spark, spec)
+    assert mode == "start-replication" and not first.succeeded
+    # An errored table still finishes the run, so the next start reloads it.
+    spec.source = TableSource(spark, {RAW: raw, ("tpch", "nation"): nation})
+    mode, second = loads.start(spark, spec)
+    assert mode == "reload-target" and second.succeeded
+    # A run left with a table in loading is resumed under the same run id.
+    stopped = loads.new_run_id()
+    Ledger(spark, spec.root).append([
+        dict(run_id=stopped, mapping_id=1, schema_name="tpch", table_name="nation", kind="full", state="loading",
+             run_started_at=second.tables[0]["run_started_at"])])
+    mode, third = loads.start(spark, spec)
+    assert mode == "resume-processing" and third.run_id == stopped and third.succeeded
