@@ -162,3 +162,40 @@ def landing_watch_stream(spark: SparkSession, source: str, root: str, out: str,
     )
     _run(q)
     return _latest_snapshot(spark, out)
+
+
+def land_stream_published(spark: SparkSession, source: str, schema: T.StructType, root: str,
+                          schema_name: str, table_name: str, checkpoint: str, fmt: str = "parquet",
+                          max_files_per_trigger: int | None = None) -> None:
+    """Land a file stream as incremental loads that the ledger publishes.
+
+    Each micro-batch becomes one incremental load whose bookmark names the
+    batch, so batch readers of the landing (``read_published``) see streamed
+    rows like any other load.  A replayed batch whose load is already
+    published is skipped, which makes the ledger the exactly-once commit log.
+    """
+    from lakeport.plans import loads
+    from lakeport.plans.ledger_store import Ledger
+
+    spec = loads.LoadSpec(source=None, root=root, format=fmt)  # rows come from the stream
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        mark = f"batch={batch_id}"
+        done = L.published_loads(Ledger(spark, root).read()).where(
+            (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
+            & (F.col("kind") == "incremental") & (F.col("bookmark") == mark)
+        )
+        if not done.isEmpty():
+            return
+        result = loads.append_increment(spark, spec, schema_name, table_name, batch, bookmark=mark)
+        if result["state"] != "loaded":
+            raise RuntimeError(result.get("error"))
+
+    q = (
+        _reader(spark, schema, source, max_files_per_trigger)
+        .writeStream.foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)

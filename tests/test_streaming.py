@@ -40,3 +40,17 @@ def test_land_stream_restart_lands_each_file_once(spark, sf0001):
     S.land_stream(spark, f"{work}/in/*", raw.schema, f"{work}/land", f"{work}/cp")
     S.land_stream(spark, f"{work}/in/*", raw.schema, f"{work}/land", f"{work}/cp")
     assert Counter(S.read_stream_landing(spark, f"{work}/land").collect()) == Counter(raw.collect())
+
+
+def test_streamed_batches_are_published_loads(spark, sf0001):
+    from lakeport.sources.landed import read_published
+
+    raw = spark.read.parquet(f"{sf0001}/raw_src.parquet")
+    work = fresh_dir(spark, "t-stream-publish")
+    for k in range(3):
+        raw.where(F.pmod(F.coalesce(F.col("empid"), F.lit(0)), F.lit(3)) == k).coalesce(1).write.parquet(
+            f"{work}/in/f{k}")
+    S.land_stream_published(spark, f"{work}/in/*", raw.schema, f"{work}/lake", "dbo", "raw_src",
+                            f"{work}/cp", max_files_per_trigger=1)
+    S.land_stream_published(spark, f"{work}/in/*", raw.schema, f"{work}/lake", "dbo", "raw_src", f"{work}/cp")
+    assert Counter(read_published(spark, f"{work}/lake", "dbo", "raw_src").collect()) == Counter(raw.collect())
