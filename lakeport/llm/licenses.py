@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: The one letter beyond ASCII that is an ASCII letter in lower case, and one of its kind that isn't.
+KELVIN_SIGN, KAPPA = "\u212a", "\u03ba"
 
 #: Phrases that always count, and their labels.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -99,7 +100,7 @@ def signatures() -> list[Signature]:
 
 def as_words(text: Column) -> Column:
     """The text's words in lower case, each with a space before and after; two spaces if it has none."""
-    lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
+    lower = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit(KELVIN_SIGN), F.lit(KAPPA)))
     return F.concat(F.lit(" "), F.btrim(F.regexp_replace(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "), F.lit(" ")), F.lit(" "))
 
 
