@@ -180,13 +180,17 @@ def map_text(df: DataFrame, text: str, compute: Callable[[pa.Array], list], fiel
     small_batches(df)
     new = {f.name.lower() for f in fields}
     kept = [c for c in keep if c.lower() not in new]
-    source = df.select(*[df[f"`{c}`"] for c in kept], df[f"`{text}`"].cast("string").alias("__text"))
-    schema = T.StructType([*source.schema.fields[:-1], *fields])
+    names = {c: f"__{i}" for i, c in enumerate(kept)}
+    source = df.select(*[df[f"`{c}`"].alias(names[c]) for c in kept])
+    at = kept.index(text) if text in kept and isinstance(df.schema[text].dataType, T.StringType) else len(kept)
+    if at == len(kept):
+        source = df.select(*[df[f"`{c}`"].alias(names[c]) for c in kept], df[f"`{text}`"].cast("string").alias("__text"))
+    schema = T.StructType([*(T.StructField(c, source.schema[names[c]].dataType) for c in kept), *fields])
     arrow = to_arrow_schema(T.StructType(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(len(kept)))
+            made = compute(batch.column(at))
             made = [x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(made, arrow, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], names=schema.names)
 
