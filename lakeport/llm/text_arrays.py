@@ -113,11 +113,16 @@ class Words:
         return np.repeat(self.first[1:], self.count) - np.arange(len(self.start))
 
 
+def string_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running sums of the bytes' hash terms, from which any span's hash is made."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * powers(len(data) + 1)[0][: len(data)], out=total[1:])
+    return total
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A hash for each byte span of `data`; equal spans have equal hashes."""
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * up[: len(data)], out=total[1:])
+    total, down = string_sums(data, lower), powers(len(data) + 1)[1]
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
