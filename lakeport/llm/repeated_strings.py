@@ -27,8 +27,8 @@ from lakeport.llm.text_arrays import blocks, map_text, mix, powers, small_batche
 from lakeport.session import fresh_dir
 
 GRAM = 24
-RUN_ROWS = 100_000
-PART_ROWS = 300_000
+RUN_ROWS = 50_000
+PART_ROWS = 100_000
 
 
 def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -166,7 +166,7 @@ def merge(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
 
 
 def repeated_starts(keys: np.ndarray, texts: np.ndarray, sizes: np.ndarray, left: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """Which strings of the given stretches begin earlier as well, in a row for each: stretch and start in it.
+    """Which strings of the given stretches begin earlier as well, in a row for each run of them: stretch, first start, end.
 
     Stretches with equal keys have the same anchor, `left` bytes from their
     start.  `owners` has id, text hash and place, which say what is earlier.
@@ -182,7 +182,10 @@ def repeated_starts(keys: np.ndarray, texts: np.ndarray, sizes: np.ndarray, left
     order = np.lexsort((rank[row], string))
     again = np.zeros(len(row), bool)
     again[order[1:]] = string[order[1:]] == string[order[:-1]]
-    return np.stack([row[again], start[again]], axis=1)
+    at = np.flatnonzero(again)
+    first = np.append(True, (at[1:] != at[:-1] + 1) | (row[at[1:]] != row[at[:-1]]))[: len(at)]
+    last = np.append(first[1:], True)[: len(at)]
+    return np.stack([row[at[first]], start[at[first]], start[at[last]] + 1], axis=1)
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -281,8 +284,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         many = ahead + back - length + 1
         # All but the first of equal stretches are repeated whole.
         whole = np.flatnonzero(~first)
-        size = many[group[whole]]
-        found.append(np.stack([np.repeat(mine[whole, 0], size), np.repeat(mine[whole, 1], size), np.repeat(mine[whole, 2], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)], axis=1))
+        found.append(np.column_stack([mine[whole], mine[whole, 2] + many[group[whole]]]))
         # The first ones are compared string by string with the others of their anchor.
         keys, lone = rows[:, :8].copy().view(">u8").ravel().astype(np.uint64), np.ones(len(rows), bool)
         lone[1:] &= keys[1:] != keys[:-1]
@@ -300,12 +302,11 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             used = (place >= before - back[some][:, None]) & (place < before + ahead[some][:, None])
             again = repeated_starts(keys[some], stretch[used], ahead[some] + back[some], back[some], firsts[some], length)
             own_rows = firsts[some][again[:, 0]]
-            own_rows[:, 2] += again[:, 1]
-            found.append(own_rows)
+            found.append(np.column_stack([own_rows[:, :2], own_rows[:, 2:] + again[:, 1:]]))
         starts = np.concatenate(found)
         starts = starts[np.lexsort((starts[:, 2], starts[:, 1], starts[:, 0]))]
         cut = np.flatnonzero(np.append(True, (starts[1:, :2] != starts[:-1, :2]).any(axis=1))) if len(starts) else np.zeros(0, int)
-        lists = np.split(starts[:, 2].astype(np.int32), cut[1:]) if len(cut) else []
+        lists = np.split(starts[:, 2:].astype(np.int32), cut[1:]) if len(cut) else []
         return pa.table({"id": starts[cut, 0], "text_hash": starts[cut, 1], "starts": pa.array([x.tobytes() for x in lists], pa.binary())})
 
     coded = asked.mapInArrow(runs, "part int, shared binary, rest binary, owners binary")
@@ -325,9 +326,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                     kept.append(data)
                     continue
                 depth = np.zeros(len(data) + 1, np.int64)
-                at = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in lists[i].values])
-                np.add.at(depth, at, 1)
-                np.add.at(depth, at + length, -1)
+                starts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in lists[i].values]).reshape(-1, 2)
+                np.add.at(depth, starts[:, 0], 1)
+                np.add.at(depth, starts[:, 1] + length - 1, -1)
                 gone = np.cumsum(depth[:-1]) > 0
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])))
