@@ -234,7 +234,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                     continue
                 place, h, low, high, doc = place[some], h[some], low[some], high[some], doc[some]
                 table = np.zeros((len(some), width), np.uint8)
-                table[:, :8] = h.astype(">u8").view(np.uint8).reshape(-1, 8)
+                # Anchors have small hashes, so these are spread again for ranges of equal size.
+                table[:, :8] = mix(h).astype(">u8").view(np.uint8).reshape(-1, 8)
                 padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(right, np.uint8)])
                 ahead, back = (high + length - place)[:, None], (place - low)[:, None]
                 table[:, 8 : 8 + right] = np.where(np.arange(right) < ahead, padded[before + place[:, None] + np.arange(right)], 0)
