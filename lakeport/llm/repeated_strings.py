@@ -313,14 +313,23 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     coded = asked.mapInArrow(runs, "part int, shared binary, rest binary, owners binary")
     starts = coded.groupBy("part").applyInArrow(judge, "id long, text_hash long, starts binary")
     marks = starts.groupBy("text_hash").agg(F.collect_list("starts").alias("starts"))
-    joined = rows.join(marks, "text_hash", "left")
+    # Where one id has the same text in several rows, these are numbered; the rest needs no order.
+    single = rows.groupBy("text_hash", "id").agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+    copy = F.col("id") != F.col("first_id")
+    joined = rows.join(earliest.withColumnRenamed("id", "first_id").join(marks, "text_hash", "left"), "text_hash")
+    joined = joined.withColumn("copy", copy if single else copy | (F.expr("row_number() over (partition by text_hash, id order by id)") > 1))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, spans, kept = [], [], []
-            texts, lists = batch.column(3), batch.column(4)
+            copies, texts, lists = batch.column(1), batch.column(2), batch.column(3)
             for i in range(len(batch)):
                 data = texts[i].as_py().encode()
+                if copies[i].as_py() and len(data) >= length:
+                    removed.append(len(data))
+                    spans.append(1)
+                    kept.append(b"")
+                    continue
                 if not lists[i].is_valid:
                     removed.append(0)
                     spans.append(0)
@@ -334,12 +343,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])))
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([len(x.as_py().encode()) for x in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=["key", "id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept"])
+            sizes = pa.array([len(x.as_py().encode()) for x in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    done = joined.select("key", "id", "text_hash", "text", "starts").mapInArrow(cut_out, f"key {kind}, id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept binary")
-    copy = (F.expr("row_number() over (partition by text_hash order by id)") > 1) & (F.col("n_bytes") >= length)
-    return done.withColumn("copy", copy).select(F.col("key").alias(key), "n_bytes", F.when(F.col("copy"), F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"), F.when(F.col("copy"), 1).otherwise(F.col("n_spans")).cast("long").alias("n_spans"), F.when(F.col("copy"), F.lit(b"")).otherwise(F.col("kept")).alias("kept"))
+    done = joined.select("key", "copy", "text", "starts").mapInArrow(cut_out, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return done.withColumnRenamed("key", key)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
