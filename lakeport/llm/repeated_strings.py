@@ -283,8 +283,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         rows = np.frombuffer(b"".join(heads), np.uint8).reshape(-1, width)
         ahead, back = rows[:, -2].astype(np.int64), rows[:, -1].astype(np.int64)
         many = ahead + back - length + 1
-        # All but the first of equal stretches are repeated whole.
-        whole = np.flatnonzero(~first)
+        # All but the first of equal stretches are repeated whole; a repeated row has the first one twice.
+        whole = np.flatnonzero((mine != mine[first][group]).any(axis=1))
         found.append(np.column_stack([mine[whole], mine[whole, 2] + many[group[whole]]]))
         # The first ones are compared string by string with the others of their anchor.
         keys, lone = rows[:, :8].copy().view(">u8").ravel().astype(np.uint64), np.ones(len(rows), bool)

@@ -110,25 +110,14 @@ def describe(df: DataFrame, text: str, k: int, percent: int, keep: list[str]) ->
     return map_text(df, text, compute, fields, keep)
 
 
-def compare_groups(a: tuple[list, list], b: tuple[list, list], percent: int) -> list[tuple[int, int]]:
-    """Links between the texts of two groups, as few as join what belongs together.
-
-    A group is a list of set fingerprints and one of sorted token arrays.
-    """
-    names = [*a[0], *b[0]]
-    root = list(range(len(names)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    members = np.concatenate(b[1])
-    owner = np.repeat(np.arange(len(b[1])), [len(x) for x in b[1]])
+def matches(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of a set of a and a similar set of b, by their places; sets are sorted token arrays."""
+    members = np.concatenate(b)
+    owner = np.repeat(np.arange(len(b)), [len(x) for x in b])
     order = np.argsort(members, kind="stable")
     members, owner = members[order], owner[order]
-    sizes, links = np.array([len(x) for x in b[1]]), []
-    for i, query in enumerate(a[1]):
+    sizes = np.array([len(x) for x in b])
+    for i, query in enumerate(a):
         left, right = np.searchsorted(members, query, "left"), np.searchsorted(members, query, "right")
         # What the text shares with the union of all texts of the group bounds what it shares with any of them.
         if np.count_nonzero(right > left) < least_overlap(len(query), percent):
@@ -137,10 +126,34 @@ def compare_groups(a: tuple[list, list], b: tuple[list, list], percent: int) ->
         place = np.repeat(left - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
         both = np.bincount(owner[place], minlength=len(sizes))
         for j in np.flatnonzero(100 * both >= percent * (len(query) + sizes - both)).tolist():
-            x, y = find(i), find(len(a[0]) + j)
-            if names[i] != b[0][j] and x != y:
-                root[x] = y
-                links.append((names[i], b[0][j]))
+            yield i, j
+
+
+def compare_groups(a: tuple[list, list], b: tuple[list, list], percent: int) -> list[tuple[int, int]]:
+    """Links between the texts of two groups, as few as join what belongs together.
+
+    A group is a list of set fingerprints and one of sorted token arrays.  What
+    is linked within either group, which is compared with itself elsewhere,
+    needs one link to the other group only.
+    """
+    root = {name: name for name in [*a[0], *b[0]]}
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    if a[0] != b[0]:
+        for group in (a, b):
+            if len(group[0]) > 1:
+                for i, j in matches(group[1], group[1], percent):
+                    root[find(group[0][i])] = find(group[0][j])
+    links = []
+    for i, j in matches(a[1], b[1], percent):
+        x, y = find(a[0][i]), find(b[0][j])
+        if x != y:
+            root[x] = y
+            links.append((a[0][i], b[0][j]))
     return links
 
 
