@@ -18,7 +18,7 @@ def pattern_regex(pattern: Column) -> Column:
     """Anchored, dot-all Java regex for a lower-cased selection pattern."""
     escaped = F.regexp_replace(F.lower(pattern), _REGEX_SPECIALS, r"\\$1")
     body = F.regexp_replace(escaped, "%", ".*")
-    return F.concat(F.lit("(?s)^"), body, F.lit("$"))
+    return F.concat(F.lit("(?s)^"), body, F.lit(r"\z"))
 
 
 def matches(name: Column, pattern: Column) -> Column:

@@ -213,7 +213,7 @@ def text_risks(df: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.count_if(v == "").alias("n_empty"),
-            F.count_if(v.rlike(r"^[ \t]|[ \t]$")).alias("n_edge_space"),
+            F.count_if(v.rlike(r"^[ \t]|[ \t]\z")).alias("n_edge_space"),
             F.count_if(v.rlike(r"[\r\n]")).alias("n_line_break"),
             F.count_if(v.contains('"')).alias("n_quote"),
             F.count_if(v.contains(",")).alias("n_comma"),

@@ -260,10 +260,11 @@ def incremental_load(spark: SparkSession, spec: LoadSpec, schema_name: str, tabl
 
 
 def append_increment(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name: str,
-                     rows: DataFrame, bookmark: str | None = None) -> dict:
+                     rows: DataFrame, bookmark: str | None = None,
+                     run_id: str | None = None) -> dict:
     """Publish ``rows`` as an incremental load of a table in a run of its own."""
     ledger = Ledger(spark, spec.root)
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
     started = now()
     ledger.append([dict(run_id=run_id, mapping_id=spec.mapping_id, schema_name=schema_name,
                         table_name=table_name, kind="incremental", state="queued",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeport.sources.landed import read_published
 
@@ -19,6 +20,14 @@ def _exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _add_new_columns(spark: SparkSession, target: str, rows: DataFrame) -> None:
+    """Add the columns of ``rows`` that the table doesn't have yet."""
+    known = {c.lower() for c in spark.table(target).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(new)})")
+
+
 def load_warehouse(spark: SparkSession, root: str, schema_name: str, table_name: str,
                    target: str, location: str, mode: str = "append") -> DataFrame:
     """Load a landed table (read through its ledger) into warehouse table ``target``.
@@ -38,8 +47,14 @@ def load_warehouse(spark: SparkSession, root: str, schema_name: str, table_name:
         if not _exists(spark, target):
             spark.catalog.createTable(target, path=version, source="parquet")
         else:
+            _add_new_columns(spark, target, rows)
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{version}'")
     else:
-        rows.write.mode("append").insertInto(target)
+        _add_new_columns(spark, target, rows)
+        known = {f.name.lower() for f in rows.schema.fields}
+        # insertInto binds by position, so the rows take the table's order; columns they lack are NULL.
+        aligned = [rows[f"`{f.name}`"] if f.name.lower() in known else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in spark.table(target).schema.fields]
+        rows.select(*aligned).write.mode("append").insertInto(target)
     spark.catalog.refreshTable(target)
     return spark.table(target)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 def _sql_literal(v) -> str:
-    return str(v) if isinstance(v, (int, float)) else "'" + str(v).replace("'", "''") + "'"
+    return str(v) if isinstance(v, (int, float, Decimal)) else "'" + str(v).replace("'", "''") + "'"
 
 
 @dataclass(frozen=True)

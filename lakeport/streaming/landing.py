@@ -10,7 +10,9 @@ suits scheduled runs; the same queries run continuously with another trigger.
 
 from __future__ import annotations
 
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +32,18 @@ def _reader(spark: SparkSession, schema: T.StructType, source: str, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if source.endswith(".parquet"):
-        folder, _, name = source.rstrip("/").rpartition("/")
+    folder, _, name = source.rstrip("/").rpartition("/")
+    if name.endswith(".parquet") and _is_file(spark, schema, source):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
+def _is_file(spark: SparkSession, schema: T.StructType, source: str) -> bool:
+    """Whether ``source`` is one file; Spark itself writes a table as a directory of part files."""
+    files = spark.read.schema(schema).parquet(source).inputFiles()
+    return len(files) == 1 and unquote(files[0]).endswith("/" + source.rstrip("/").rpartition("/")[2])
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -169,8 +177,8 @@ def land_stream_published(spark: SparkSession, source: str, schema: T.StructType
                           max_files_per_trigger: int | None = None) -> None:
     """Land a file stream as incremental loads that the ledger publishes.
 
-    Each micro-batch becomes one incremental load whose bookmark names the
-    batch, so batch readers of the landing (``read_published``) see streamed
+    Each micro-batch becomes one incremental load whose run id names the stream
+    (by the id in its checkpoint) and the batch, so batch readers of the landing (``read_published``) see streamed
     rows like any other load.  A replayed batch whose load is already
     published is skipped, which makes the ledger the exactly-once commit log.
     """
@@ -180,14 +188,15 @@ def land_stream_published(spark: SparkSession, source: str, schema: T.StructType
     spec = loads.LoadSpec(source=None, root=root, format=fmt)  # rows come from the stream
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        mark = f"batch={batch_id}"
+        stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+        run = f"stream-{stream}-{batch_id}-"
         done = L.published_loads(Ledger(spark, root).read()).where(
             (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
-            & (F.col("kind") == "incremental") & (F.col("bookmark") == mark)
+            & (F.col("kind") == "incremental") & F.col("run_id").startswith(run)
         )
         if not done.isEmpty():
             return
-        result = loads.append_increment(spark, spec, schema_name, table_name, batch, bookmark=mark)
+        result = loads.append_increment(spark, spec, schema_name, table_name, batch, run_id=run + uuid.uuid4().hex[:8])
         if result["state"] != "loaded":
             raise RuntimeError(result.get("error"))
 

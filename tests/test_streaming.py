@@ -54,3 +54,18 @@ def test_streamed_batches_are_published_loads(spark, sf0001):
                             f"{work}/cp", max_files_per_trigger=1)
     S.land_stream_published(spark, f"{work}/in/*", raw.schema, f"{work}/lake", "dbo", "raw_src", f"{work}/cp")
     assert Counter(read_published(spark, f"{work}/lake", "dbo", "raw_src").collect()) == Counter(raw.collect())
+
+
+def test_streams_with_their_own_checkpoints_land_all_rows(spark, sf0001):
+    from lakeport.session import fresh_dir
+    from lakeport.sources.landed import read_published
+
+    work = fresh_dir(spark, "two-streams")
+    raw = spark.read.parquet(f"{sf0001}/raw_src.parquet")
+    parts = raw.limit(100), raw.limit(70)
+    for i, part in enumerate(parts):
+        # A table that Spark writes is a directory, whatever its name ends in.
+        part.write.parquet(f"{work}/in{i}.parquet")
+        S.land_stream_published(spark, f"{work}/in{i}.parquet", raw.schema, f"{work}/lake", "dbo", "raw_src", f"{work}/cp{i}")
+        S.land_stream_published(spark, f"{work}/in{i}.parquet", raw.schema, f"{work}/lake", "dbo", "raw_src", f"{work}/cp{i}")
+    assert read_published(spark, f"{work}/lake", "dbo", "raw_src").count() == 170
