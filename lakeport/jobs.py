@@ -344,14 +344,14 @@ def landing_inventory_rows(spark: SparkSession, path: str, schema_json: str) ->
     """
     listing = (
         spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
-        .load(path).select("path")
+        .load(path).select(F.col("_metadata.file_path").alias("uri"))
     )
     rows = (
         landed.scan_landed(spark, path, "csv", schema_json)
-        .select(F.col("_metadata.file_path").alias("path"))
-        .groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("_metadata.file_path").alias("uri"))
+        .groupBy("uri").agg(F.count(F.lit(1)).alias("n"))
     )
-    per_file = listing.join(rows, "path", "left")
+    per_file = listing.join(rows, "uri", "left")
     return per_file.agg(
         F.count(F.lit(1)).alias("n_files"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -124,14 +124,17 @@ def approx_distinct(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataF
     """
     out = None
     for name, df in tables.items():
-        total = df.select(F.count(F.lit(1))).scalar()
-        one = (
+        # One row for every column, also of a table without rows.
+        totals = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"), "n_rows")
+        sketches = (
             _as_text_pairs(df, df.columns)
             .groupBy("column_name")
             .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
-            .select(F.lit(name).alias("table_name"), "column_name", "approx_distinct",
-                    total.alias("n_rows"))
         )
+        one = totals.join(sketches, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"), "n_rows")
         out = one if out is None else out.unionByName(one)
     return out
 
@@ -204,28 +207,25 @@ def balanced_splits(df: DataFrame, column: str, n_ranges: int = 16, accuracy: in
 
 
 def text_risks(df: DataFrame) -> DataFrame:
-    """Per string column: values a careless CSV landing would corrupt."""
+    """Per string column, also one without values: values a careless CSV landing would corrupt."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    v = F.col("value")
-    return (
-        _as_text_pairs(df, cols)
-        .where(v.isNotNull())
-        .groupBy("column_name")
-        .agg(
-            F.count_if(v == "").alias("n_empty"),
-            F.count_if(v.rlike(r"^[ \t]|[ \t]\z")).alias("n_edge_space"),
-            F.count_if(v.rlike(r"[\r\n]")).alias("n_line_break"),
-            F.count_if(v.contains('"')).alias("n_quote"),
-            F.count_if(v.contains(",")).alias("n_comma"),
-            F.count_if(v.isin("NULL", "null", "\\N")).alias("n_null_word"),
-            F.count_if(v.rlike(r"[^\x00-\x7F]")).alias("n_non_ascii"),
-        )
-        .select("column_name", *[
-            F.col(c).cast("bigint").alias(c) for c in (
-                "n_empty", "n_edge_space", "n_line_break", "n_quote", "n_comma",
-                "n_null_word", "n_non_ascii")
-        ])
-    )
+    risks = {
+        "n_empty": lambda v: v == "",
+        "n_edge_space": lambda v: v.rlike(r"^[ \t]|[ \t]\z"),
+        "n_line_break": lambda v: v.rlike(r"[\r\n]"),
+        "n_quote": lambda v: v.contains('"'),
+        "n_comma": lambda v: v.contains(","),
+        "n_null_word": lambda v: v.isin("NULL", "null", "\\N"),
+        "n_non_ascii": lambda v: v.rlike(r"[^\x00-\x7F]"),
+    }
+    # One global aggregate, which has its row on an empty table too.
+    counts = df.agg(*[
+        F.struct(F.lit(c).alias("column_name"), *[
+            F.count_if(risk(F.col(c))).cast("bigint").alias(name) for name, risk in risks.items()
+        ]).alias(f"c{i}")
+        for i, c in enumerate(cols)
+    ])
+    return counts.select(F.inline(F.array(*[F.col(f"c{i}") for i in range(len(cols))])))
 
 
 def value_text(col: Column, data_type: T.DataType) -> Column:
@@ -296,10 +296,10 @@ def validate_csv_files(spark, path: str, schema: T.StructType) -> DataFrame:
     opts.update(mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt)
     rows = spark.read.schema(file_schema).options(**opts).csv(path)
     per_file = rows.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("uri"),
         F.xxhash64(*[F.col(c) for c in schema.names]).alias("h"),
         F.col(corrupt).isNotNull().alias("bad"),
-    ).groupBy("path").agg(
+    ).groupBy("uri").agg(
         F.count(F.lit(1)).alias("n"),
         F.bool_or("bad").alias("bad"),
         # The hash of every column feeds the result, so no column is pruned
@@ -307,9 +307,10 @@ def validate_csv_files(spark, path: str, schema: T.StructType) -> DataFrame:
         F.max("h").alias("h"),
     )
     listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path")
+        spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+        .select(F.col("_metadata.file_path").alias("uri"))
     )
-    j = listing.join(per_file, "path", "left")
+    j = listing.join(per_file, "uri", "left")
     return j.agg(
         F.count(F.lit(1)).alias("files_checked"),
         F.count_if(F.coalesce("bad", F.lit(False))).cast("bigint").alias("files_bad"),

@@ -152,9 +152,11 @@ def orphan_files(files: DataFrame, ledger: DataFrame, root: str) -> DataFrame:
     path = F.col("path")
     placeholder = (F.col("length") == 0) & path.endswith("/")
     under_ledger = path.startswith(f"{root}/_ledger/")
-    candidates = files.where(~placeholder & ~under_ledger).withColumn("dir", parent_dir(path))
+    # A load's stored schema lies in a folder of its own beside the part files.
+    folder = F.regexp_replace(parent_dir(path), r"/_schema\z", "")
+    candidates = files.where(~placeholder & ~under_ledger).withColumn("dir", folder)
     loose = candidates.join(dirs, "dir", "left_anti")
-    run_dir = F.regexp_extract(path, r"^(.*/run=[^/]*)/", 1)
+    run_dir = F.regexp_extract(path, r"^(.*/run=[^/]*(?:/attempt=[^/]*)?)/", 1)
     with_run = loose.withColumn("run_dir", run_dir)
     published_run = dirs.select(F.col("dir").alias("run_dir"), F.lit(True).alias("is_pub"))
     j = with_run.join(published_run, "run_dir", "left")
@@ -169,12 +171,12 @@ def orphan_files(files: DataFrame, ledger: DataFrame, root: str) -> DataFrame:
 def landed_part_counts(files: DataFrame, root: str) -> DataFrame:
     """Part files and bytes per schema and table, read from the path itself.
 
-    Counts objects ``root/SCHEMA/TABLE/run=RUN/part-*`` whether published or
-    not; anything deeper (such as ``_temporary``) does not match.
+    Counts objects ``root/SCHEMA/TABLE/run=RUN/part-*``, also in a folder
+    ``attempt=N`` of the run, whether published or not; anything deeper (such as ``_temporary``) does not match.
     """
     import re
 
-    pattern = "^" + re.escape(root.rstrip("/")) + r"/([^/]+)/([^/]+)/run=[^/]+/(part-[^/]*)$"
+    pattern = "^" + re.escape(root.rstrip("/")) + r"/([^/]+)/([^/]+)/run=[^/]+/(?:attempt=[^/]+/)?(part-[^/]*)$"
     m = files.select(
         F.regexp_extract("path", pattern, 1).alias("schema_name"),
         F.regexp_extract("path", pattern, 2).alias("table_name"),

@@ -57,7 +57,7 @@ def per_run_table_attempts(ledger: DataFrame) -> DataFrame:
         dedup(ledger)
         .groupBy(*RUN_TABLE)
         .agg(
-            F.max_by(F.struct("state", "n_rows", "mapping_id"), "seq").alias("l"),
+            F.max_by(F.struct("state", "n_rows", "mapping_id", "kind"), "seq").alias("l"),
             F.max("seq").alias("last_seq"),
             F.min("run_started_at").alias("run_started_at"),
             F.max("recorded_at").alias("max_recorded_at"),
@@ -68,6 +68,7 @@ def per_run_table_attempts(ledger: DataFrame) -> DataFrame:
             F.col("l.state").alias("state"),
             F.col("l.n_rows").alias("n_rows"),
             F.col("l.mapping_id").alias("mapping_id"),
+            F.col("l.kind").alias("kind"),
             "last_seq", "run_started_at", "max_recorded_at", "attempts",
         )
     )

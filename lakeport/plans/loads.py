@@ -25,13 +25,18 @@ from pyspark.sql import functions as F
 from lakeport.operators import ledger as L
 from lakeport.operators.sinks import LOAD_DIALECT, CsvDialect, write_with_schema
 from lakeport.plans.ledger_store import Ledger, now
+from lakeport.sources.landed import read_loads, visible_loads
 from lakeport.sources.selection import select_tables
 from lakeport.sources.tables import Source, Split
 
 
 @dataclass
 class LoadSpec:
-    """What to load, from where, to where, and how."""
+    """What to load, from where, to where, and how.
+
+    ``bookmarks`` names the column of each (schema, table) that only grows and
+    that incremental loads follow.
+    """
 
     source: Source
     root: str
@@ -42,6 +47,7 @@ class LoadSpec:
     split: dict[tuple[str, str], Split] = field(default_factory=dict)
     dialect: CsvDialect = LOAD_DIALECT
     parallelism: int = 4
+    bookmarks: dict[tuple[str, str], str] = field(default_factory=dict)
 
     def split_for(self, schema_name: str, table_name: str) -> Split | None:
         return self.split.get((schema_name, table_name))
@@ -99,12 +105,16 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
         # shuffle), where each task's result counts once even when a lost
         # executor makes Spark run the task again.
         obs = Observation(f"load-{uuid.uuid4().hex[:8]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+        column = spec.bookmarks.get((schema_name, table_name)) if kind == "full" else None
+        high = [F.max(column).alias("high")] if column else []
+        counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"), *high)
         _MADE_HERE.add(path)
         # The schema goes to the ledger and beside the files (a hidden folder
         # that readers of the directory skip).
         write_with_schema(counted, path, spec.format, spec.dialect)
         n_rows = int(obs.get.get("n_rows", 0))
+        if column:
+            bookmark = bookmark_text(obs.get.get("high"))
         ledger.append([{**base, "state": "loaded", "n_rows": n_rows, "schema_json": schema_json,
                         "bookmark": bookmark}])
         return {**base, "state": "loaded", "n_rows": n_rows}
@@ -152,17 +162,31 @@ def full_load(spark: SparkSession, spec: LoadSpec, tables: list[tuple[str, str]]
 
 
 def resume(spark: SparkSession, spec: LoadSpec, run_id: str) -> RunResult:
-    """Continue a stopped run: load again only its tables without a loaded row."""
+    """Continue a stopped run: load again only its tables without a loaded row.
+
+    A table whose increment stopped gets an increment again, from its current
+    bookmark; ``spec.bookmarks`` must name its column.
+    """
     ledger = Ledger(spark, spec.root)
     led = ledger.read().where(F.col("run_id") == run_id)
-    state = L.per_run_table_attempts(led).select("schema_name", "table_name", "state", "attempts",
+    state = L.per_run_table_attempts(led).select("schema_name", "table_name", "kind", "state", "attempts",
                                          "run_started_at").collect()
     if not state:
         raise ValueError(f"run {run_id} has no ledger rows")
     todo = sorted((r["schema_name"], r["table_name"]) for r in state if r["state"] != "loaded")
+    increments = {(r["schema_name"], r["table_name"]) for r in state if r["kind"] == "incremental"}.intersection(todo)
+    unknown = sorted(increments - spec.bookmarks.keys())
+    if unknown:
+        raise ValueError(f"run {run_id} stopped in increments of {unknown}, whose bookmark columns the spec does not name")
     attempts = {(r["schema_name"], r["table_name"]): int(r["attempts"]) + 1 for r in state}
     started = min(r["run_started_at"] for r in state)
-    return RunResult(run_id, _run_tables(spec, ledger, run_id, started, todo, attempts))
+    done = _run_tables(spec, ledger, run_id, started, [t for t in todo if t not in increments], attempts)
+    for s, t in sorted(increments):
+        low, high, rows = new_rows(spec, ledger, s, t, spec.bookmarks[s, t])
+        # With nothing new the run still has to end, so it publishes no rows.
+        done.append(load_table(spec, ledger, run_id, started, s, t, "incremental", attempts[s, t],
+                               rows=rows, bookmark=low if high is None else high))
+    return RunResult(run_id, done)
 
 
 def resume_until_done(spark: SparkSession, spec: LoadSpec, run_id: str, max_attempts: int = 10,
@@ -222,11 +246,46 @@ def bookmark_text(value) -> str | None:
     return str(value)
 
 
+def current_bookmark(spec: LoadSpec, ledger: Ledger, schema_name: str, table_name: str, column: str) -> str | None:
+    """The highest value of ``column`` that the visible landing has taken from the source.
+
+    That is the bookmark of the newest visible load that stored one.  A full
+    load that stored none is asked for its maximum.
+    """
+    for load in reversed(visible_loads(ledger.read(), schema_name, table_name)):
+        if load["bookmark"] is not None:
+            return load["bookmark"]
+        if load["kind"] == "full":
+            rows = read_loads(ledger.spark, [load], dialect=spec.dialect)
+            return bookmark_text(rows.agg(F.max(column)).first()[0]) if column in rows.columns else None
+    return None
+
+
+def new_rows(spec: LoadSpec, ledger: Ledger, schema_name: str, table_name: str, column: str,
+             source_rows: DataFrame | None = None, since: str | None = None) -> tuple[str | None, str | None, DataFrame]:
+    """The current bookmark, the source's high mark past it (None: nothing new) and the rows between."""
+    low = current_bookmark(spec, ledger, schema_name, table_name, column)
+    if low is None:
+        low = since
+    src = source_rows if source_rows is not None else spec.source.scan(
+        schema_name, table_name, spec.split_for(schema_name, table_name))
+    col_type = src.schema[column].dataType
+    window = F.col(column).isNotNull()
+    if low is not None:
+        window = window & (F.col(column) > F.lit(low).cast(col_type))
+    high = bookmark_text(src.where(window).agg(F.max(column)).first()[0])
+    if high is None:
+        return low, None, src.where(F.lit(False))
+    return low, high, src.where(window & (F.col(column) <= F.lit(high).cast(col_type)))
+
+
 def incremental_load(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name: str,
                      column: str, source_rows: DataFrame | None = None,
                      since: str | None = None) -> dict | None:
-    """Load only rows past the stored bookmark, up to the source's current high mark.
+    """Load only rows past the visible landing's bookmark, up to the source's current high mark.
 
+    The landing may end in a full load or an increment.  ``since`` is where to
+    start when nothing is landed yet.
     The window ``(bookmark, high]`` is a plain filter on the scan, so it is
     pushed into the database or the Parquet reader.  The new high mark is
     stored in the ledger row that publishes the files.  When no row is new,
@@ -234,22 +293,9 @@ def incremental_load(spark: SparkSession, spec: LoadSpec, schema_name: str, tabl
     result, or None when nothing was new.
     """
     ledger = Ledger(spark, spec.root)
-    marks = L.bookmark_state(ledger.read()).where(
-        (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
-    ).collect()
-    low = marks[0]["bookmark"] if marks else None
-    if since is not None and low is None:
-        low = since
-    src = source_rows if source_rows is not None else spec.source.scan(
-        schema_name, table_name, spec.split_for(schema_name, table_name))
-    col_type = src.schema[column].dataType
-    window = F.col(column).isNotNull()
-    if low is not None:
-        window = window & (F.col(column) > F.lit(low).cast(col_type))
-    high = bookmark_text(src.where(window).agg(F.max(column)).first()[0])
+    _, high, rows = new_rows(spec, ledger, schema_name, table_name, column, source_rows, since)
     if high is None:
         return None
-    rows = src.where(window & (F.col(column) <= F.lit(high).cast(col_type)))
     run_id = new_run_id()
     started = now()
     ledger.append([dict(run_id=run_id, mapping_id=spec.mapping_id, schema_name=schema_name,

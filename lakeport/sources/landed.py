@@ -29,7 +29,7 @@ def visible_loads(ledger: DataFrame, schema_name: str, table_name: str) -> list:
     v = L.visible_loads(ledger).where(
         (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
     )
-    return sorted(v.select("run_id", "seq", "kind", "path", "format", "schema_json").collect(),
+    return sorted(v.select("run_id", "seq", "kind", "path", "format", "schema_json", "bookmark").collect(),
                   key=lambda r: r["seq"])
 
 
@@ -83,14 +83,15 @@ def register_view(spark: SparkSession, root: str, schema_name: str, table_name:
 
 
 def file_inventory(spark: SparkSession, root: str, dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
-    """Every part file of every published load under ``root``, with bytes and rows.
+    """Every part file of every load under ``root`` that readers see, with bytes and rows.
 
     Files are listed without reading their content (one listing over all
     published directories); rows are counted per file from the data, so a
-    header-only file reports zero rows.  Only published directories are
-    looked at, so files of failed attempts and placeholders never appear.
+    header-only file reports zero rows.  Only visible loads are looked at, so
+    files of failed attempts, placeholders and replaced loads, whose
+    directories may be gone, never appear.
     """
-    pub = L.published_loads(Ledger(spark, root).read()).select(
+    pub = L.visible_loads(Ledger(spark, root).read()).select(
         "schema_name", "table_name", "run_id", "path", "format", "schema_json").collect()
     if not pub:
         return spark.createDataFrame(
@@ -101,7 +102,7 @@ def file_inventory(spark: SparkSession, root: str, dialect: CsvDialect = LOAD_DI
     listing = (
         spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
         .load([r["path"] for r in pub])
-        .select("path", F.col("length").alias("bytes"),
+        .select("path", F.col("_metadata.file_path").alias("uri"), F.col("length").alias("bytes"),
                 F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("file_dir"))
     )
     groups: dict[tuple[str, str], list[str]] = {}
@@ -111,8 +112,8 @@ def file_inventory(spark: SparkSession, root: str, dialect: CsvDialect = LOAD_DI
     for (fmt, schema_json), paths in groups.items():
         c = (
             read_landing(spark, paths, fmt, schema_of(schema_json), dialect)
-            .select(F.col("_metadata.file_path").alias("path"))
-            .groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+            .select(F.col("_metadata.file_path").alias("uri"))
+            .groupBy("uri").agg(F.count(F.lit(1)).alias("n"))
         )
         counts = c if counts is None else counts.unionByName(c)
     # Directory strings in the ledger and in the listing may differ in their
@@ -122,7 +123,7 @@ def file_inventory(spark: SparkSession, root: str, dialect: CsvDialect = LOAD_DI
     loads_df = loads_df.withColumn("dir_key", F.regexp_replace("dir", r"^file:(//)?", ""))
     return (
         with_dir.join(loads_df, "dir_key")
-        .join(counts, "path", "left")
+        .join(counts, "uri", "left")
         .select("schema_name", "table_name", "run_id", "path", "bytes",
                 F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
     )

@@ -52,6 +52,27 @@ def rules_frame(spark: SparkSession, rules: list[Rule], mapping_id: int = 1) ->
     )
 
 
+def read_mapping(spark: SparkSession, path: str, mapping_id: int = 1) -> DataFrame:
+    """The selection rules of a table-mapping JSON file.
+
+    The file holds ``{"rules": [...]}``; each rule has rule-type, rule-id,
+    rule-name, rule-action and an object-locator with schema-name and table-name.
+    """
+    rule = ("struct<`rule-type`:string,`rule-id`:string,`rule-name`:string,`rule-action`:string,"
+            "`object-locator`:struct<`schema-name`:string,`table-name`:string>>")
+    # FAILFAST: a file that is no JSON must not pass as a mapping without rules.
+    file = spark.read.schema(f"rules array<{rule}>").option("multiLine", True).option("mode", "FAILFAST").json(path)
+    r = file.select(F.explode("rules").alias("r"))
+    return r.select(
+        F.lit(mapping_id).cast("bigint").alias("mapping_id"),
+        F.col("r.`rule-id`").alias("rule_id"), F.col("r.`rule-name`").alias("rule_name"),
+        F.col("r.`rule-type`").alias("rule_type"),
+        F.col("r.`object-locator`.`schema-name`").alias("schema_name"),
+        F.col("r.`object-locator`.`table-name`").alias("table_name"),
+        F.col("r.`rule-action`").alias("rule_action"),
+    )
+
+
 def _anchors_of_rules(rules: DataFrame) -> DataFrame:
     """Each rule with its longest literal anchor (side, kind, length, text)."""
     sp, tp = F.col("schema_name"), F.col("table_name")
