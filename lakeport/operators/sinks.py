@@ -8,12 +8,15 @@ readers always get the stored schema, never an inferred one.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeport.sources.tables import JdbcSource
+
 # Written for NULL in one-column tables (whose NULL row would otherwise be an
 # empty line that readers skip) and recognised as NULL on reading.  It uses a
 # private-use character, so it never occurs in real text.
@@ -207,15 +210,73 @@ class JdbcTarget:
         return opts
 
 
+def execute(spark: SparkSession, target: JdbcTarget, *statements: str) -> list[int]:
+    """Run SQL statements in one transaction; returns the rows each of them changed."""
+    jvm = spark.sparkContext._jvm
+    properties = jvm.java.util.Properties()
+    for name, value in target.properties.items():
+        properties.setProperty(name, value)
+    if target.driver:
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        driver = loader.loadClass(target.driver).newInstance()
+    else:
+        driver = jvm.java.sql.DriverManager.getDriver(target.url)
+    connection = driver.connect(target.url, properties)
+    try:
+        connection.setAutoCommit(False)
+        changed = [connection.createStatement().executeUpdate(sql) for sql in statements]
+        connection.commit()
+        return changed
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def _empty_copy_sql(url: str, table: str, copy: str) -> str:
+    """SQL that creates ``copy`` with the columns of ``table`` and no rows."""
+    if url.startswith("jdbc:sqlserver:"):
+        return f"SELECT * INTO {copy} FROM {table} WHERE 1 = 0"
+    if url.startswith(("jdbc:derby:", "jdbc:postgresql:")):
+        return f"CREATE TABLE {copy} AS SELECT * FROM {table} WITH NO DATA"
+    return f"CREATE TABLE {copy} AS SELECT * FROM {table} WHERE 1 = 0"
+
+
+def _append_whole(df: DataFrame, target: JdbcTarget, table: str, column_types: str | None) -> None:
+    """Insert all of ``df`` or nothing: fill a staging table in parallel, then copy it inside the database."""
+    spark = df.sparkSession
+    create = df.limit(0).write.format("jdbc").options(**target.options()).option("dbtable", table)
+    if column_types:
+        create = create.option("createTableColumnTypes", column_types)
+    create.mode("ignore").save()
+    end = table[-1] if table[-1] in '"`]' else ""
+    staging = f"{table.removesuffix(end)}_{uuid.uuid4().hex[:12]}{end}"
+    execute(spark, target, _empty_copy_sql(target.url, table, staging))
+    try:
+        append_table(df, target, staging)
+        # A task that is run again after it has committed leaves its rows twice.
+        expected, staged = df.count(), read_table(spark, target, staging).count()
+        if staged != expected:
+            raise RuntimeError(f"{staged} rows were staged for {table} instead of {expected}; nothing was inserted")
+        names = ", ".join(JdbcSource(spark, target.url).ident(c) for c in df.columns)
+        execute(spark, target, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+    finally:
+        execute(spark, target, f"DROP TABLE {staging}")
+
+
 def append_table(df: DataFrame, target: JdbcTarget, table: str, atomic: bool = False,
                  column_types: str | None = None) -> None:
     """Insert ``df`` into a relational table and commit.
 
-    Spark commits each partition in its own transaction.  ``atomic=True``
-    sends the batch through one partition, so it commits once or not at all.
+    Spark commits each partition in its own transaction.  With ``atomic=True``
+    the partitions fill a staging table beside the target, and one statement
+    inside the database then inserts all rows or none.
     """
-    out = df.coalesce(1) if atomic else df
-    w = out.write.format("jdbc").options(**target.options()).option("dbtable", table).option(
+    if atomic:
+        _append_whole(df, target, table, column_types)
+        return
+    w = df.write.format("jdbc").options(**target.options()).option("dbtable", table).option(
         "batchsize", str(target.batchsize)
     )
     if column_types:

@@ -15,8 +15,12 @@ ledger row publishes.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -123,6 +127,44 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
         return {**base, "state": "errored", "n_rows": None, "error": _error_text(exc)}
 
 
+# A running load renews its mark this often, and counts as stopped after so long without.
+BEAT_SECONDS = 30
+STOPPED_SECONDS = 300
+
+
+def _mark(spark: SparkSession, root: str, run_id: str) -> tuple:
+    """The file system and path of the file that a run keeps renewing while it works."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_running/{run_id}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def marked_running(spark: SparkSession, root: str, run_id: str) -> Iterator[None]:
+    """Let other processes see that the run is at work until the block ends."""
+    fs, path = _mark(spark, root, run_id)
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(BEAT_SECONDS):
+            fs.create(path, True).close()
+
+    fs.create(path, True).close()
+    beat = threading.Thread(target=renew, daemon=True)
+    beat.start()
+    try:
+        yield
+    finally:
+        done.set()
+        beat.join()
+        fs.delete(path, False)
+
+
+def is_running(spark: SparkSession, root: str, run_id: str) -> bool:
+    """Whether some process is at work on the run: its mark was renewed lately."""
+    fs, path = _mark(spark, root, run_id)
+    return fs.exists(path) and time.time() - fs.getFileStatus(path).getModificationTime() / 1000 < STOPPED_SECONDS
+
+
 def _run_tables(spec: LoadSpec, ledger: Ledger, run_id: str, started: dt.datetime,
                 tables: list[tuple[str, str]], attempts: dict | None = None,
                 kind: str = "full") -> list[dict]:
@@ -158,7 +200,8 @@ def full_load(spark: SparkSession, spec: LoadSpec, tables: list[tuple[str, str]]
              state="queued", run_started_at=started)
         for s, t in tables
     ])
-    return RunResult(run_id, _run_tables(spec, ledger, run_id, started, tables))
+    with marked_running(spark, spec.root, run_id):
+        return RunResult(run_id, _run_tables(spec, ledger, run_id, started, tables))
 
 
 def resume(spark: SparkSession, spec: LoadSpec, run_id: str) -> RunResult:
@@ -180,28 +223,33 @@ def resume(spark: SparkSession, spec: LoadSpec, run_id: str) -> RunResult:
         raise ValueError(f"run {run_id} stopped in increments of {unknown}, whose bookmark columns the spec does not name")
     attempts = {(r["schema_name"], r["table_name"]): int(r["attempts"]) + 1 for r in state}
     started = min(r["run_started_at"] for r in state)
-    done = _run_tables(spec, ledger, run_id, started, [t for t in todo if t not in increments], attempts)
-    for s, t in sorted(increments):
-        low, high, rows = new_rows(spec, ledger, s, t, spec.bookmarks[s, t])
-        # With nothing new the run still has to end, so it publishes no rows.
-        done.append(load_table(spec, ledger, run_id, started, s, t, "incremental", attempts[s, t],
-                               rows=rows, bookmark=low if high is None else high))
+    with marked_running(spark, spec.root, run_id):
+        done = _run_tables(spec, ledger, run_id, started, [t for t in todo if t not in increments], attempts)
+        for s, t in sorted(increments):
+            low, high, rows = new_rows(spec, ledger, s, t, spec.bookmarks[s, t])
+            # With nothing new the run still has to end, so it publishes no rows.
+            done.append(load_table(spec, ledger, run_id, started, s, t, "incremental", attempts[s, t],
+                                   rows=rows, bookmark=low if high is None else high))
     return RunResult(run_id, done)
 
 
-def resume_until_done(spark: SparkSession, spec: LoadSpec, run_id: str, max_attempts: int = 10,
+def resume_until_done(spark: SparkSession, spec: LoadSpec, run_id: str, patience: int = 10,
                       before_attempt=None) -> int:
     """Resume a run until every table is loaded; returns the attempts made.
 
-    ``before_attempt(n)`` is called before the n-th resume (n from 2).
+    It goes on as long as tables get loaded, and raises after ``patience``
+    attempts in a row that loaded none.  ``before_attempt(n)`` is called before the n-th resume (n from 2).
     """
-    n = 1
+    n, fewest, idle = 1, None, 0
     while True:
         status = L.per_run_table_attempts(Ledger(spark, spec.root).read().where(F.col("run_id") == run_id))
-        if status.where(F.col("state") != "loaded").isEmpty():
+        missing = status.where(F.col("state") != "loaded").count()
+        if missing == 0:
             return n
-        if n >= max_attempts:
-            raise RuntimeError(f"run {run_id} still incomplete after {n} attempts")
+        idle = 0 if fewest is None or missing < fewest else idle + 1
+        fewest = missing
+        if idle >= patience:
+            raise RuntimeError(f"run {run_id}: the last {idle} of {n} attempts loaded none of {missing} missing tables")
         n += 1
         if before_attempt is not None:
             before_attempt(n)
@@ -301,8 +349,9 @@ def incremental_load(spark: SparkSession, spec: LoadSpec, schema_name: str, tabl
     ledger.append([dict(run_id=run_id, mapping_id=spec.mapping_id, schema_name=schema_name,
                         table_name=table_name, kind="incremental", state="queued",
                         run_started_at=started)])
-    return load_table(spec, ledger, run_id, started, schema_name, table_name, "incremental", 1,
-                      rows=rows, bookmark=high)
+    with marked_running(spark, spec.root, run_id):
+        return load_table(spec, ledger, run_id, started, schema_name, table_name, "incremental", 1,
+                          rows=rows, bookmark=high)
 
 
 def append_increment(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name: str,
@@ -345,17 +394,20 @@ def split_from_landing(spark: SparkSession, root: str, schema_name: str, table_n
                  hot_column=hot_column, hot_parts=hot_parts)
 
 
-def start(spark: SparkSession, spec: LoadSpec) -> tuple[str, RunResult]:
+def start(spark: SparkSession, spec: LoadSpec) -> tuple[str, RunResult | None]:
     """Start the spec's mapping the way its ledger says: first start, reload or resume.
 
     No run of the mapping yet: a full load.  Its latest run finished (every
     table loaded or errored): a reload into a new run.  Its latest run stopped
-    part way: a resume of that run.  Returns the start mode and the result.
+    part way: a resume of that run.  Another process is still at work on it:
+    nothing.  Returns the start mode and the result.
     """
     led = Ledger(spark, spec.root).read().where(F.col("mapping_id") == spec.mapping_id)
     last = L.dedup(led).agg(F.max_by("run_id", "seq")).first()[0]
     if last is None:
         return "start-replication", full_load(spark, spec)
+    if is_running(spark, spec.root, last):
+        return "already-running", None
     finished = L.run_status(led.where(F.col("run_id") == last)).first()["finished"]
     if finished:
         return "reload-target", reload(spark, spec)

@@ -36,13 +36,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set, as in a local test session, a folder is made and
-    registered as the checkpoint dir.
+    when neither is set in a local session, a folder is made and registered as
+    the checkpoint dir.  On a cluster that is an error, since executors would
+    each write to their own disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         base = tempfile.mkdtemp(prefix="lakeport-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -165,6 +165,47 @@ def test_failed_atomic_append_leaves_table_unchanged(spark, raw):
     assert _multiset(sinks.read_table(spark, target, '"dbo"."raw_src"')) == _multiset(raw)
 
 
+def test_atomic_append_writes_in_parallel_and_leaves_no_staging_table(spark, raw):
+    target = sinks.JdbcTarget(derby_memory_url(f"t_{uuid.uuid4().hex[:8]}"), DERBY_DRIVER)
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        tasks.add(1)
+        yield from rows
+
+    sinks.append_table(raw.repartition(4).mapInArrow(counted, raw.schema), target, '"dbo"."raw_src"', atomic=True)
+    assert tasks.value >= 4
+    tables = JdbcSource(spark, target.url, DERBY_DRIVER).catalog().where("schema_name = 'dbo'")
+    assert [r.table_name for r in tables.collect()] == ["raw_src"]
+
+
+def test_clean_text_batches_commit_and_others_do_not(spark):
+    # Made up for the test: batch b has a rejected line.
+    rows = [("a", 1, 1, None), ("a", 2, 2, None), ("b", 1, 3, None), ("b", 2, None, "n: INT"), ("c", 1, 5, None)]
+    conformed = spark.createDataFrame(rows, "batch_id string, line_no int, n int, reject_reason string")
+    target = sinks.JdbcTarget(derby_memory_url(f"t_{uuid.uuid4().hex[:8]}"), DERBY_DRIVER)
+    quarantine = fresh_dir(spark, "t-quarantine")
+    sinks.load_text_batches(conformed, target, '"dbo"."typed"', quarantine, ["n"])
+    assert sorted(r.n for r in sinks.read_table(spark, target, '"dbo"."typed"').collect()) == [1, 2, 5]
+    assert [(r.batch_id, r.n_rejected) for r in spark.read.parquet(quarantine).collect()] == [("b", 1)]
+
+
+def test_resume_until_done_goes_on_while_tables_get_loaded(spark, sf0001):
+    nation = spark.read.parquet(f"{sf0001}/nation.parquet")
+    keys = [("tpch", f"t{i}") for i in range(3)]
+    spec = loads.LoadSpec(TableSource(spark, {k: _fail(nation) for k in keys}), fresh_dir(spark, "t-until"))
+    run = loads.full_load(spark, spec, tables=keys).run_id
+
+    def mend(n):
+        if n - 2 < len(keys):
+            spec.source.tables[keys[n - 2]] = nation
+
+    assert loads.resume_until_done(spark, spec, run, patience=1, before_attempt=mend) == 4
+    run = loads.full_load(spark, loads.LoadSpec(TableSource(spark, {RAW: _fail(nation)}), spec.root), tables=[RAW]).run_id
+    with pytest.raises(RuntimeError, match="loaded none of 1"):
+        loads.resume_until_done(spark, spec, run, patience=2)
+
+
 def test_file_inventory_counts_rows_per_file(spark, raw):
     from lakeport.sources.landed import file_inventory
 
@@ -252,5 +293,7 @@ def test_start_picks_first_start_reload_or_resume(spark, raw, sf0001):
     Ledger(spark, spec.root).append([
         dict(run_id=stopped, mapping_id=1, schema_name="tpch", table_name="nation", kind="full", state="loading",
              run_started_at=second.tables[0]["run_started_at"])])
+    with loads.marked_running(spark, spec.root, stopped):
+        assert loads.start(spark, spec) == ("already-running", None)
     mode, third = loads.start(spark, spec)
     assert mode == "resume-processing" and third.run_id == stopped and third.succeeded
