@@ -37,7 +37,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![./-]?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)",
 }
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
@@ -167,23 +167,39 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return PSEUDONYM[kind](value, key)
 
 
+def readings(kind: str, value: str) -> list[str]:
+    """`value` with and without the numbers or words that follow it, the likeliest first.
+
+    Only a card or account number can run into what follows.  Most cards have 16
+    digits, some 15.  Without what follows, a card's groups have three digits or
+    more, so that columns of small numbers aren't cards.
+    """
+    starts = [value[: m.start()] for m in re.finditer("[ -]", value)][::-1] if kind in ("card", "iban") else []
+    if kind != "card":
+        return [value, *starts]
+    digits = lambda x: len(re.sub(r"\D", "", x))
+    cards = [x for x in starts if digits(x) >= 13 and min(map(len, re.split("[ -]", x))) >= 3]
+    return sorted([value, *cards], key=lambda x: digits(x) != (15 if value[:2] in ("34", "37") else 16))
+
+
 def replace_all(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with all personal data replaced, and the kinds found, in order."""
     out, kinds, done, at = [], [], 0, 0
     while m := FIND.search(text, at):
         kind = m.lastgroup if m.lastgroup != "secret_value" else "secret"
         group = "secret_value" if kind == "secret" else kind
-        new = pseudonym(kind, m[group], key)
-        if new is None and kind in ("card", "iban", "date", "ssn", "ip"):
+        start = m.start(group)
+        value = next((x for x in readings(kind, m[group]) if pseudonym(kind, x, key)), None)
+        if value is None:
             # Not valid as this kind, but its place may hold one of a later kind.
-            later = next((k for k in list(PATTERNS)[list(PATTERNS).index(kind) + 1 :] if (n := re.compile(PATTERNS[k]).match(text, m.start())) and pseudonym(k, n[0], key)), None)
-            if later is None:
-                at = m.end()
-                continue
-            m, kind, group = re.compile(PATTERNS[later]).match(text, m.start()), later, 0
-            new = pseudonym(kind, m[0], key)
-        out += [text[done : m.start(group)], new]
-        done = at = m.end(group)
+            later = [(k, n[0]) for k in list(PATTERNS)[list(PATTERNS).index(kind) + 1 :] if (n := re.compile(PATTERNS[k]).match(text, start))]
+            kind, value = next(((k, x) for k, y in later for x in readings(k, y) if pseudonym(k, x, key)), (kind, None))
+        if value is None:
+            at = m.start() + 1
+            continue
+        new = pseudonym(kind, value, key)
+        out += [text[done:start], new]
+        done = at = start + len(value)
         kinds.append(kind)
     return "".join([*out, text[done:]]), kinds
 

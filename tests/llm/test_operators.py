@@ -211,3 +211,12 @@ def test_pseudonyms_keep_their_format():
         assert pseudonyms.replace_all(new, key)[1] == [kind]
     for value in ("2023-02-30", "1234567890123456", "300.1.1.1"):
         assert pseudonyms.replace_all(value, key) == (value, [])
+
+
+def test_numbers_are_found_beside_other_text():
+    key = b"k" * 32
+    # Made-up card and account numbers, with what often stands beside them.
+    for value, kind in {"4337166598464399": "card", "4337 1665 9846 4399": "card", "BE68539007547034": "iban", "BE68 5390 0754 7034": "iban"}.items():
+        alone = pseudonyms.replace_all(value, key)[0]
+        for form in ("{} 12/27", "{} 123", "{}-123", "{} EUR", "{} BIC", "{}-", "12 {}", "AB12 CDEF GHIJ {}"):
+            assert pseudonyms.replace_all(form.format(value), key) == (form.format(alone), [kind])
