@@ -4,7 +4,8 @@ Addresses that a rule allows and those that one blocks each train a model:
 Markov chains of every order up to `order`, where a context seen often speaks
 for itself and a rare one leans on the next shorter context.  An address that no
 rule fits is blocked if the model of blocked ones explains it better, by a
-margin per character that is calibrated on ruled addresses kept out of training.
+margin per character that is calibrated on ruled addresses of sites kept out of
+training.
 
 Counts come from all addresses.  They are added up in hashed tables of a fixed
 size, so the models that are broadcast don't grow with the input.
@@ -50,6 +51,27 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> Column:
     return F.coalesce(*fits)
 
 
+def own_labels(rules: list[tuple[str, str, str]]) -> Column:
+    """The labels of `host` without the top-level domain and those that rules name."""
+    names = sorted({label for host, _, _ in rules for label in host.split(".")})
+    labels = F.split("host", r"\.")
+    return F.filter(F.slice(labels, 1, F.size(labels) - 1), lambda x: ~x.isin(names))
+
+
+def unruled_part(rules: list[tuple[str, str, str]], url: str) -> Column:
+    """The address without what rules go by, from its text and its `host` and `path`.
+
+    Models that saw it would only learn the rules again, and block whatever
+    resembles a blocked rule's host or folder.  Beside host labels, as many
+    leading folders are left out as rules name.  An address without `://` stays
+    whole.
+    """
+    depth = max([len(path.strip("/").split("/")) for _, path, _ in rules if path.strip("/")], default=0)
+    path = F.regexp_replace("path", f"^(?:/[^/]*(?=/)){{0,{depth}}}", "")
+    ends = [F.regexp_extract(F.col(url), pattern, 1) for pattern in (r"(?s)^(.*?://)", r"(?s)^.*?://[^?#]*(.*)$")]
+    return F.when(F.contains(F.col(url), F.lit("://")), F.concat(ends[0], F.array_join(own_labels(rules), "."), path, ends[1])).otherwise(F.col(url))
+
+
 def context_slots(data: np.ndarray, at: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """For each order and byte, the table slots of its context and of context and byte.  A text begins after zeros."""
     place = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
@@ -141,21 +163,30 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url
 
     A rule (host, path, verdict) fits its host and all subdomains where the
     address's path begins with the rule's; the longest one wins.  Others are
-    judged by the models.  A fifth of the ruled addresses, by hash, calibrates
-    the margin and is not trained on.  Null and empty addresses fit no rule and
-    have a margin of 0, which allows them; so do all, where the rules leave
-    either model without an address.  Repeated rows are judged alike.
+    judged by the models, which see only what no rule goes by.  Sites are split
+    in two halves by hash, and each half is judged by models of the other: a site
+    of which only blocked pages are ruled would else be blocked whole.  The ruled
+    addresses, judged in this way, calibrate the margin.  Null and empty
+    addresses fit no rule and have a margin of 0, which allows them; so do all,
+    where the rules leave any model without an address.  Repeated rows are
+    judged alike.
     """
-    judged = with_host_and_path(df, url).withColumn("__rule", fitting_rule(rules)).withColumn("__blocked", F.col("__rule.verdict") == "block")
-    ruled = judged.where(F.col("__rule").isNotNull()).select(F.col(url).alias("__url"), "__blocked")
-    apart = F.pmod(F.xxhash64("__url"), F.lit(5)) == 0
-    models = train_models(ruled.where(~apart), "__url", "__blocked", order, bits)
-    margin = calibrate(score_urls(ruled.where(apart), models, "__url", "__margin"), "__blocked", "__margin", false_blocks)
-    if not all(m.contexts[0].any() for m in models):
+    judged = with_host_and_path(df, url).withColumns({"__rule": fitting_rule(rules), "__part": unruled_part(rules, url)}).withColumn("__blocked", F.col("__rule.verdict") == "block")
+    half = F.pmod(F.xxhash64(F.coalesce(F.get(F.reverse(own_labels(rules)), F.lit(0)), F.lit(""))), F.lit(2))
+    judged = judged.withColumn("__half", half)
+    ruled = judged.where(F.col("__rule").isNotNull()).select("__part", "__blocked", "__half")
+    models = [train_models(ruled.where(F.col("__half") != i), "__part", "__blocked", order, bits) for i in (0, 1)]
+
+    def scored_by_others(rows: DataFrame, name: str) -> DataFrame:
+        both = score_urls(score_urls(rows, models[0], "__part", "__first"), models[1], "__part", "__second")
+        return both.withColumn(name, F.when(F.col("__half") == 0, F.col("__first")).otherwise(F.col("__second"))).drop("__first", "__second")
+
+    margin = calibrate(scored_by_others(ruled, "__margin"), "__blocked", "__margin", false_blocks)
+    if not all(m.contexts[0].any() for pair in models for m in pair):
         margin = float("inf")
-    scored = score_urls(judged, models, url, "margin")
+    scored = scored_by_others(judged, "margin")
     by_model = F.when(F.col("margin") > margin, "block").otherwise("allow")
-    return scored.withColumns({"rule": F.col("__rule.rule"), "verdict": F.coalesce("__rule.verdict", by_model)}).drop("__rule", "__blocked")
+    return scored.withColumns({"rule": F.col("__rule.rule"), "verdict": F.coalesce("__rule.verdict", by_model)}).drop("__rule", "__part", "__half", "__blocked")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,6 +187,15 @@ def test_url_rules(spark):
     assert {r.url: r.rule for r in url_models.judge_urls(df, url_models.PAGE_RULES).collect()} == urls
 
 
+def test_models_judge_by_what_no_rule_names(spark):
+    # Made-up addresses: only hosts under .net with a casino are bad, and rules cover a part of them.
+    rules = [("com", "/", "allow"), ("net", "/es/", "block")]
+    urls = [f"http://garden{i}.com/{x}/page{i}" for i in range(300) for x in ("en", "es")] + [f"http://casino{i}.net/es/page{i}" for i in range(300)]
+    asked = {f"http://{name}{i}.{top}/en/page{i}": verdict for i in range(300, 320) for top in ("net", "org") for name, verdict in (("garden", "allow"), ("casino", "block"))}
+    rows = url_models.judge_urls(spark.createDataFrame([(u,) for u in [*urls, *asked]], "url string"), rules).where("rule is null").collect()
+    assert {r.url: r.verdict for r in rows} == asked
+
+
 def test_packing_keeps_every_token(spark):
     sizes = [0, None, 9000, 4096, 5, 5, 700, 513, 1]
     rows = packing.pack(spark.createDataFrame(list(enumerate(sizes)), "doc_id int, n int").repartition(2), "doc_id", "n").collect()
