@@ -3,7 +3,7 @@
 Each document is measured in place.  The share of a host's documents that fail
 a rule is noisy where the host has few, so the shares are drawn towards those of
 all hosts: a beta distribution is fitted to them and serves as the prior.  In
-hosts whose share stays high, documents that fail any of the soft rules are
+hosts whose share stays well above that of all, documents that fail any of the soft rules are
 dropped too; elsewhere only the base rules drop one.
 
 All of it is made of built-in column functions.  The measures are written out
@@ -74,7 +74,7 @@ def measure(df: DataFrame, text: str, keep: dict[str, str], run: int = 8) -> Dat
 
 
 def host_rates(measured: DataFrame, host: str, failed: Column) -> DataFrame:
-    """`rate` of each host: the share of its rows where `failed` holds, drawn towards the hosts' beta prior.
+    """`rate` of each host: the share of its rows where `failed` holds, drawn towards the hosts' beta prior; `mean`: the prior's.
 
     The prior's mean and variance are those of the hosts' own shares, weighted
     by rows, less what chance alone adds to the variance.
@@ -88,16 +88,17 @@ def host_rates(measured: DataFrame, host: str, failed: Column) -> DataFrame:
     # A beta distribution of mean m and variance v weighs as much as m (1 - m) / v - 1 rows.
     prior = total.select("mean", F.greatest(F.col("mean") * (1 - F.col("mean")) / spread - 1, F.lit(1.0)).alias("weight")).first()
     mean, weight = (prior["mean"] or 0.0, prior["weight"] or 1.0)
-    return hosts.select(host, ((F.col("k") + mean * weight) / (F.col("n") + weight)).alias("rate"))
+    return hosts.select(host, ((F.col("k") + mean * weight) / (F.col("n") + weight)).alias("rate"), F.lit(mean).alias("mean"))
 
 
-def judge_quality(df: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", least_words: int = 20, most_repeated: int = 30, worst_rate: float = 0.5) -> DataFrame:
+def judge_quality(df: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", least_words: int = 20, most_repeated: int = 30, worst_rate: float = 0.5, worst_excess: float = 1.5) -> DataFrame:
     """The measures of each document, `base_failed` and `kept`, beside its key.
 
     A document fails the base rules with fewer than `least_words` words or more
     than `most_repeated` percent of its words in repeated runs.  One that
     passes is dropped only if it fails a soft rule and its host's rate of such
-    failures is above `worst_rate`.  Rows without a host are one host; null and
+    failures is above `worst_rate` or `worst_excess` times that of all hosts.
+    Where hosts differ no more than by chance, none is above it.  Rows without a host are one host; null and
     empty texts have no words and fail.  Repeated rows are judged each.
     """
     path = fresh_dir(df.sparkSession, "quality")
@@ -109,7 +110,8 @@ def judge_quality(df: DataFrame, key: str = "doc_id", host: str = "source", text
     rates = host_rates(measured, "__host", soft)
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     judged = measured.join(rates, "__host").withColumn("base_failed", base)
-    kept = ~F.col("base_failed") & ~(soft & (F.col("rate") > worst_rate))
+    poor = (F.col("rate") > worst_rate) | (F.col("rate") > worst_excess * F.col("mean"))
+    kept = ~F.col("base_failed") & ~(soft & poor)
     return judged.select(F.col("__key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), F.col("rate").alias("host_rate"))
 
 

@@ -108,6 +108,14 @@ def test_quality_measures(table, docs):
         assert r.base_failed == (len(w) < 20 or 100 * len(again) > 30 * len(w)) and not (r.base_failed and r.kept)
 
 
+def test_failing_documents_of_a_poor_host_go(spark):
+    # Made-up documents: one in ten has too many symbols, at the poor host four in ten.
+    plain = " ".join(f"word{i}" for i in range(40))
+    rows = [(100 * h + i, f"host{h}", plain + " ####" * 3 if i % 10 < (4 if h == 7 else 1) else plain) for h in range(10) for i in range(100)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {700 + i for i in range(100) if i % 10 < 4}
+
+
 def test_repeated_strings(table, docs):
     seen, want = set(), Counter()
     for i, text in sorted(docs, key=lambda x: x[0]):
