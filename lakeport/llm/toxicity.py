@@ -112,6 +112,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     """A model of `label` (0 or 1) fitted on at most `max_rows` labelled texts, half of them of each label.
 
     The rows are those of the smallest key hashes, so a choice can be repeated.
+    Where one label is sampled more than the other, the bias is corrected by it,
+    so that scores don't depend on the number of labels.
     `usable` is a condition on the key that a row must meet to be learned from.
     Rows without key or label are left out.
     """
@@ -129,7 +131,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     table = rows.toArrow().sort_by([("__key", "ascending"), ("__label", "ascending")])
     lists = table.column("terms").combine_chunks() if len(table) else pa.array([], pa.list_(pa.int32()))
     first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))])
-    return fit(lists.flatten().to_numpy().astype(np.int64), first, table.column("__label").to_numpy().astype(float), bits)
+    model = fit(lists.flatten().to_numpy().astype(np.int64), first, table.column("__label").to_numpy().astype(float), bits)
+    total = {r["__label"]: r["count"] for r in chosen.groupBy("__label").count().collect()}
+    if len(total) == 2:
+        clean, toxic = (min(1.0, max_rows // 2 / total[y]) for y in (0, 1))
+        model.bias -= float(np.log(toxic / clean))
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -180,6 +180,15 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert np.mean([b >= 0.7 for b in clean]) < 0.02
 
 
+@pytest.mark.parametrize("max_rows", [20_000, 200])
+def test_toxicity_does_not_depend_on_the_sample(spark, max_rows):
+    # Made-up labels: a tenth is toxic, and the texts don't tell which.
+    docs = spark.createDataFrame([(i, "one page") for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels, max_rows=max_rows)
+    assert abs(toxicity.score_toxicity(docs.limit(1), model).first().score - 0.1) < 0.05
+
+
 def test_pair_that_is_toxic_only_together():
     rng = np.random.default_rng(2)
     a, b = rng.integers(0, 2, (2, 3000))
