@@ -213,6 +213,16 @@ def test_models_judge_by_what_no_rule_names(spark):
     assert {r.url: r.verdict for r in rows} == asked
 
 
+def test_sites_with_some_blocked_pages_keep_the_others(spark):
+    # Made-up addresses: sites under .net are like those under .com, but only their blocked pages are ruled.
+    rng = np.random.default_rng(3)
+    names = ["".join(rng.choice(["ta", "re", "mi", "so", "lu"], 5)) for _ in range(80)]
+    urls = [f"http://{name}.{'net' if i % 2 else 'com'}/{x}/{j}" for i, name in enumerate(names) for x in ("en", "es") for j in range(20)]
+    judged = url_models.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), [("com", "/", "allow"), ("net", "/es/", "block")])
+    open_pages = judged.where("rule is null")
+    assert open_pages.where("verdict = 'block'").count() < 0.1 * open_pages.count()
+
+
 def test_packing_keeps_every_token(spark):
     sizes = [0, None, 9000, 4096, 5, 5, 700, 513, 1]
     rows = packing.pack(spark.createDataFrame(list(enumerate(sizes)), "doc_id int, n int").repartition(2), "doc_id", "n").collect()
