@@ -38,6 +38,35 @@ def reconcile(source: DataFrame, landed: DataFrame, delta: str = "delta") -> Dat
     )
 
 
+# Copies of one row that a task makes at most.
+COPIES_PER_TASK = 1 << 16
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says; many copies of one row are made by many tasks."""
+    columns = [F.col(f"`{c}`") for c in rows.columns if c != times]
+    few = rows.where(F.col(times) <= COPIES_PER_TASK)
+    many = rows.where(F.col(times) > COPIES_PER_TASK).withColumn("__from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(COPIES_PER_TASK).cast("long"))))
+    dealt = many.withColumn(times, F.least(F.col(times) - F.col("__from"), F.lit(COPIES_PER_TASK))).repartition("__from").drop("__from")
+    return few.unionByName(dealt).where(F.col(times) > 0).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(*columns)
+
+
+def _row_counts(source: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each distinct row with the number of times the source (``__s``) and the copy (``__c``) hold it."""
+    both = source.withColumn("__in", F.lit(1)).unionByName(landed.select(*source.columns).withColumn("__in", F.lit(0)))
+    return both.groupBy(*source.columns).agg(F.sum("__in").alias("__s"), F.sum(1 - F.col("__in")).alias("__c"))
+
+
+def common_rows(source: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that a landed copy rightly holds: each as often as in both tables."""
+    return _repeated(_row_counts(source, landed).withColumn("__n", F.least("__s", "__c")).drop("__s", "__c"), "__n")
+
+
+def missing_rows(source: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that a landed copy lacks: each as often as the source has it more."""
+    return _repeated(_row_counts(source, landed).withColumn("__n", F.col("__s") - F.col("__c")).drop("__s", "__c"), "__n")
+
+
 def verify_copy(source: DataFrame, landed: DataFrame, table_name: str) -> DataFrame:
     """One row: row counts, missing and extra rows, and whether the copy is exact."""
     cols = source.columns
@@ -286,7 +315,9 @@ def validate_csv_files(spark, path: str, schema: T.StructType) -> DataFrame:
 
     A count alone does not check values (CSV parsing prunes unread columns),
     so every column is read and a per-row corrupt-record marker is kept.  One
-    row: files checked, files with any malformed record, rows of good files.
+    row per file: `path`, `malformed` (a value that does not parse, or a wrong
+    number of fields) and `n_rows`, NULL when malformed.  ``path`` may be a
+    pattern for several directories.
     """
     from lakeport.operators.sinks import LOAD_DIALECT, csv_file_schema
 
@@ -310,13 +341,11 @@ def validate_csv_files(spark, path: str, schema: T.StructType) -> DataFrame:
         spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
         .select(F.col("_metadata.file_path").alias("uri"))
     )
-    j = listing.join(per_file, "uri", "left")
-    return j.agg(
-        F.count(F.lit(1)).alias("files_checked"),
-        F.count_if(F.coalesce("bad", F.lit(False))).cast("bigint").alias("files_bad"),
-        F.coalesce(F.sum(F.when(~F.coalesce("bad", F.lit(False)) & F.col("h").isNotNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("rows_good"),
-    )
+    malformed = F.coalesce("bad", F.lit(False))
+    # The hash is never NULL in a file with rows; using it keeps all columns parsed.
+    n_rows = F.when(F.col("h").isNull(), F.lit(0)).otherwise(F.col("n")).cast("bigint")
+    return listing.join(per_file, "uri", "left").select(
+        F.col("uri").alias("path"), malformed.alias("malformed"), F.when(~malformed, n_rows).alias("n_rows"))
 
 
 def landing_summary(spark, root: str, schema_name: str, table_name: str, run_id: str,

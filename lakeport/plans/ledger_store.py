@@ -3,16 +3,25 @@
 The ledger is a Parquet table at ``<root>/_ledger``.  Each change of a table's
 load state appends rows; nothing is ever rewritten.  A landed directory is
 visible to readers only once its ``loaded`` row exists, so a crash anywhere
-before that row leaves readers on the previous load.  One writer per root is
-assumed; ``seq`` orders the rows of that writer.
+before that row leaves readers on the previous load.
+
+Several streams and jobs may write to one root: each append is a folder of its
+own below ``_ledger``.  ``seq`` orders the rows of a writer; rows of two writers
+that append at the same moment may share a number.
+
+A run that was taken over has tables with several attempts, numbered in their
+paths.  Only the highest attempt of a table in a run can publish it.  The process
+that takes a run over writes its attempt's number first, so whatever the
+overtaken process still finishes has no effect.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +49,11 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def attempt_number(path: Column) -> Column:
+    """The number of the attempt that a landing path belongs to; 0 without one."""
+    return F.coalesce(F.regexp_extract(path, r"/attempt=(\d+)$", 1).try_cast("int"), F.lit(0))
+
+
 class Ledger:
     """Append-only ledger of one landing root."""
 
@@ -82,8 +96,7 @@ class Ledger:
         (
             self.spark.createDataFrame(rows, LEDGER_SCHEMA)
             .coalesce(1)
-            .write.mode("append")
-            .parquet(self.path)
+            .write.parquet(f"{self.path}/{uuid.uuid4().hex}")
         )
 
     def exists(self) -> bool:
@@ -92,14 +105,22 @@ class Ledger:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
-    def read(self) -> DataFrame:
+    def rows(self) -> DataFrame:
+        """All rows as they were written."""
         if not self.exists():
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The rows that count: without ``loaded`` rows of attempts that were overtaken."""
+        attempt = attempt_number(F.col("path"))
+        newest = F.max(attempt).over(Window.partitionBy("run_id", "schema_name", "table_name"))
+        overtaken = (F.col("state") == "loaded") & (attempt < F.col("newest"))
+        return self.rows().withColumn("newest", newest).where(~overtaken).drop("newest")
 
     def _seq_start(self) -> int:
         if self._next_seq is None:
-            top = self.read().agg(F.max("seq")).first()[0]
+            top = self.rows().agg(F.max("seq")).first()[0]
             self._next_seq = (top or 0) + 1
         return self._next_seq
 

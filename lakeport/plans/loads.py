@@ -10,6 +10,10 @@ The landing layout is ``<root>/<schema>/<table>/run=<run_id>/attempt=<n>``.
 Published directories are never rewritten: a reload writes a new run, and a
 resume writes a new attempt, so a failed job can only leave files that no
 ledger row publishes.
+
+While a process works on a run it renews a mark file.  A run whose mark is old or
+gone can be resumed by another process, under the next attempt number.  Should the
+first process wake up, the ledger ignores what it still publishes.
 """
 
 from __future__ import annotations
@@ -18,18 +22,20 @@ import datetime as dt
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeport.operators import checks
 from lakeport.operators import ledger as L
-from lakeport.operators.sinks import LOAD_DIALECT, CsvDialect, write_with_schema
-from lakeport.plans.ledger_store import Ledger, now
-from lakeport.sources.landed import read_loads, visible_loads
+from lakeport.operators.sinks import LOAD_DIALECT, CsvDialect, stamp, write_with_schema
+from lakeport.plans.ledger_store import Ledger, attempt_number, now
+from lakeport.sources.landed import read_loads, read_published, schema_of, visible_loads
 from lakeport.sources.selection import select_tables
 from lakeport.sources.tables import Source, Split
 
@@ -39,7 +45,9 @@ class LoadSpec:
     """What to load, from where, to where, and how.
 
     ``bookmarks`` names the column of each (schema, table) that only grows and
-    that incremental loads follow.
+    that incremental loads follow.  With ``stamp_column``, every landed row gets
+    the time at which its load started in a column of that name, so that rows of
+    repeated loads can be told apart.
     """
 
     source: Source
@@ -52,6 +60,7 @@ class LoadSpec:
     dialect: CsvDialect = LOAD_DIALECT
     parallelism: int = 4
     bookmarks: dict[tuple[str, str], str] = field(default_factory=dict)
+    stamp_column: str | None = None
 
     def split_for(self, schema_name: str, table_name: str) -> Split | None:
         return self.split.get((schema_name, table_name))
@@ -90,8 +99,13 @@ def _error_text(exc: BaseException) -> str:
 
 def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.datetime,
                schema_name: str, table_name: str, kind: str = "full", attempt: int = 1,
-               rows: DataFrame | None = None, bookmark: str | None = None) -> dict:
-    """Land one table; record loading, then loaded or errored.  Never raises."""
+               rows: DataFrame | None = None, bookmark: str | None = None,
+               before_publish: Callable[[], None] | None = None) -> dict:
+    """Land one table; record loading, then loaded or errored.  Never raises.
+
+    ``before_publish`` is called once the files are complete; if it raises,
+    they are not published.
+    """
     path = landing_dir(spec.root, schema_name, table_name, run_id, attempt)
     base = dict(run_id=run_id, mapping_id=spec.mapping_id, schema_name=schema_name,
                 table_name=table_name, kind=kind, run_started_at=run_started_at,
@@ -99,6 +113,8 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
     try:
         df = rows if rows is not None else spec.source.scan(
             schema_name, table_name, spec.split_for(schema_name, table_name))
+        if spec.stamp_column:
+            df = stamp(df, spec.stamp_column, run_started_at)
         schema_json = df.schema.json()
     except Exception as exc:  # an unreadable table is an attempt that failed
         ledger.append([{**base, "state": "loading"}, {**base, "state": "errored", "error": _error_text(exc)}])
@@ -119,6 +135,8 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
         n_rows = int(obs.get.get("n_rows", 0))
         if column:
             bookmark = bookmark_text(obs.get.get("high"))
+        if before_publish is not None:
+            before_publish()
         ledger.append([{**base, "state": "loaded", "n_rows": n_rows, "schema_json": schema_json,
                         "bookmark": bookmark}])
         return {**base, "state": "loaded", "n_rows": n_rows}
@@ -132,23 +150,40 @@ BEAT_SECONDS = 30
 STOPPED_SECONDS = 300
 
 
-def _mark(spark: SparkSession, root: str, run_id: str) -> tuple:
-    """The file system and path of the file that a run keeps renewing while it works."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_running/{run_id}")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+def _marks(spark: SparkSession, root: str, run_id: str) -> tuple:
+    """The file system, the folder of a run's marks, and the newest mark's number and age in seconds (0: none)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_running/{run_id}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = {int(m.getPath().getName()): m.getModificationTime() / 1000 for m in fs.listStatus(folder)} if fs.exists(folder) else {}
+    newest = max(marks, default=0)
+    return fs, folder, newest, time.time() - marks[newest] if marks else 0.0
+
+
+class RunTaken(RuntimeError):
+    """Another process is at work on the run."""
 
 
 @contextmanager
-def marked_running(spark: SparkSession, root: str, run_id: str) -> Iterator[None]:
-    """Let other processes see that the run is at work until the block ends."""
-    fs, path = _mark(spark, root, run_id)
+def marked_running(spark: SparkSession, root: str, run_id: str, attempt: int = 1) -> Iterator[None]:
+    """Let other processes see that the run is at work until the block ends.
+
+    The mark carries the attempt's number.  Of two processes that start the
+    same attempt at once, one creates it and the other gets ``RunTaken``.
+    """
+    fs, folder, _, _ = _marks(spark, root, run_id)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, str(attempt))
+    try:
+        fs.create(path, False).close()
+    except Py4JJavaError as exc:
+        if fs.exists(path):
+            raise RunTaken(f"run {run_id}, attempt {attempt}") from exc
+        raise
     done = threading.Event()
 
     def renew() -> None:
         while not done.wait(BEAT_SECONDS):
             fs.create(path, True).close()
 
-    fs.create(path, True).close()
     beat = threading.Thread(target=renew, daemon=True)
     beat.start()
     try:
@@ -160,9 +195,9 @@ def marked_running(spark: SparkSession, root: str, run_id: str) -> Iterator[None
 
 
 def is_running(spark: SparkSession, root: str, run_id: str) -> bool:
-    """Whether some process is at work on the run: its mark was renewed lately."""
-    fs, path = _mark(spark, root, run_id)
-    return fs.exists(path) and time.time() - fs.getFileStatus(path).getModificationTime() / 1000 < STOPPED_SECONDS
+    """Whether some process is at work on the run: its newest mark was renewed lately."""
+    _, _, newest, age = _marks(spark, root, run_id)
+    return newest > 0 and age < STOPPED_SECONDS
 
 
 def _run_tables(spec: LoadSpec, ledger: Ledger, run_id: str, started: dt.datetime,
@@ -212,8 +247,7 @@ def resume(spark: SparkSession, spec: LoadSpec, run_id: str) -> RunResult:
     """
     ledger = Ledger(spark, spec.root)
     led = ledger.read().where(F.col("run_id") == run_id)
-    state = L.per_run_table_attempts(led).select("schema_name", "table_name", "kind", "state", "attempts",
-                                         "run_started_at").collect()
+    state = L.per_run_table_attempts(led).select("schema_name", "table_name", "kind", "state", "run_started_at").collect()
     if not state:
         raise ValueError(f"run {run_id} has no ledger rows")
     todo = sorted((r["schema_name"], r["table_name"]) for r in state if r["state"] != "loaded")
@@ -221,14 +255,19 @@ def resume(spark: SparkSession, spec: LoadSpec, run_id: str) -> RunResult:
     unknown = sorted(increments - spec.bookmarks.keys())
     if unknown:
         raise ValueError(f"run {run_id} stopped in increments of {unknown}, whose bookmark columns the spec does not name")
-    attempts = {(r["schema_name"], r["table_name"]): int(r["attempts"]) + 1 for r in state}
+    tried = ledger.rows().where(F.col("run_id") == run_id).agg(F.max(attempt_number(F.col("path")))).first()[0]
+    attempt = max(tried, _marks(spark, spec.root, run_id)[2]) + 1
     started = min(r["run_started_at"] for r in state)
-    with marked_running(spark, spec.root, run_id):
-        done = _run_tables(spec, ledger, run_id, started, [t for t in todo if t not in increments], attempts)
+    with marked_running(spark, spec.root, run_id, attempt):
+        # From here on, no earlier attempt of these tables can publish them.
+        ledger.append([dict(run_id=run_id, mapping_id=spec.mapping_id, schema_name=s, table_name=t, state="queued",
+                            kind="incremental" if (s, t) in increments else "full", run_started_at=started,
+                            path=landing_dir(spec.root, s, t, run_id, attempt)) for s, t in todo])
+        done = _run_tables(spec, ledger, run_id, started, [t for t in todo if t not in increments], dict.fromkeys(todo, attempt))
         for s, t in sorted(increments):
             low, high, rows = new_rows(spec, ledger, s, t, spec.bookmarks[s, t])
             # With nothing new the run still has to end, so it publishes no rows.
-            done.append(load_table(spec, ledger, run_id, started, s, t, "incremental", attempts[s, t],
+            done.append(load_table(spec, ledger, run_id, started, s, t, "incremental", attempt,
                                    rows=rows, bookmark=low if high is None else high))
     return RunResult(run_id, done)
 
@@ -295,18 +334,23 @@ def bookmark_text(value) -> str | None:
 
 
 def current_bookmark(spec: LoadSpec, ledger: Ledger, schema_name: str, table_name: str, column: str) -> str | None:
-    """The highest value of ``column`` that the visible landing has taken from the source.
+    """The highest value of ``column`` in the visible loads.
 
-    That is the bookmark of the newest visible load that stored one.  A full
-    load that stored none is asked for its maximum.
+    Loads that stored a bookmark are taken at their word.  The others, such as
+    streamed ones, are asked for their maximum in one scan.
     """
-    for load in reversed(visible_loads(ledger.read(), schema_name, table_name)):
-        if load["bookmark"] is not None:
-            return load["bookmark"]
-        if load["kind"] == "full":
-            rows = read_loads(ledger.spark, [load], dialect=spec.dialect)
-            return bookmark_text(rows.agg(F.max(column)).first()[0]) if column in rows.columns else None
-    return None
+    visible = visible_loads(ledger.read(), schema_name, table_name)
+    unmarked = [load for load in visible if load["bookmark"] is None and load["n_rows"] != 0]
+    marks = {load["bookmark"] for load in visible} - {None}
+    rows = read_loads(ledger.spark, unmarked, dialect=spec.dialect) if unmarked else None
+    if rows is not None and column in rows.columns:
+        marks |= {bookmark_text(rows.agg(F.max(column)).first()[0])} - {None}
+    if len(marks) < 2:
+        return next(iter(marks), None)
+    # Marks are text, but their order is that of the column's type.
+    kind = next(f.dataType for load in visible for f in schema_of(load["schema_json"]) if f.name.lower() == column.lower())
+    texts = ledger.spark.createDataFrame([(m,) for m in sorted(marks)], "mark string")
+    return texts.agg(F.max_by("mark", F.col("mark").cast(kind))).first()[0]
 
 
 def new_rows(spec: LoadSpec, ledger: Ledger, schema_name: str, table_name: str, column: str,
@@ -378,37 +422,113 @@ def split_from_landing(spark: SparkSession, root: str, schema_name: str, table_n
     than one range's share of rows are cut further by that column.  Reading
     the landing costs the lake, not the database.  None when nothing is landed.
     """
-    from lakeport.operators.checks import balanced_splits, hot_keys
-    from lakeport.sources.landed import read_published
-
     try:
         landed_rows = read_published(spark, root, schema_name, table_name)
     except ValueError:
         return None
-    cuts = tuple(r.boundary for r in balanced_splits(landed_rows, column, num_partitions).collect()
+    cuts = tuple(r.boundary for r in checks.balanced_splits(landed_rows, column, num_partitions).collect()
                  if r.boundary is not None)
     hot: tuple = ()
     if hot_column is not None:
-        hot = tuple(r[column] for r in hot_keys(landed_rows, column, 1.0 / num_partitions).collect())
+        hot = tuple(r[column] for r in checks.hot_keys(landed_rows, column, 1.0 / num_partitions).collect())
     return Split(column, num_partitions, boundaries=cuts or None, hot_values=hot,
                  hot_column=hot_column, hot_parts=hot_parts)
 
 
-def start(spark: SparkSession, spec: LoadSpec) -> tuple[str, RunResult | None]:
-    """Start the spec's mapping the way its ledger says: first start, reload or resume.
+def next_start(spark: SparkSession, spec: LoadSpec) -> tuple[str, str | None]:
+    """How the spec's mapping starts next, and its latest run.
 
-    No run of the mapping yet: a full load.  Its latest run finished (every
-    table loaded or errored): a reload into a new run.  Its latest run stopped
-    part way: a resume of that run.  Another process is still at work on it:
-    nothing.  Returns the start mode and the result.
+    'start-replication' if it never ran, 'none' while a process is at work on
+    its latest run, 'reload-target' once every table of that run has loaded or
+    failed, and 'resume-processing' if the run stopped part way.
     """
     led = Ledger(spark, spec.root).read().where(F.col("mapping_id") == spec.mapping_id)
     last = L.dedup(led).agg(F.max_by("run_id", "seq")).first()[0]
     if last is None:
-        return "start-replication", full_load(spark, spec)
+        return "start-replication", None
     if is_running(spark, spec.root, last):
-        return "already-running", None
+        return "none", last
     finished = L.run_status(led.where(F.col("run_id") == last)).first()["finished"]
-    if finished:
-        return "reload-target", reload(spark, spec)
-    return "resume-processing", resume(spark, spec, last)
+    return "reload-target" if finished else "resume-processing", last
+
+
+def start(spark: SparkSession, spec: LoadSpec, tables: list[tuple[str, str]] | None = None) -> tuple[str, RunResult | None]:
+    """Start the spec's mapping the way its ledger says, and return that way and the result.
+
+    ``tables`` names the tables and their order instead of the rules.
+    """
+    how, last = next_start(spark, spec)
+    if how == "start-replication":
+        return how, full_load(spark, spec, tables)
+    if how == "reload-target":
+        return how, reload(spark, spec, tables)
+    if how == "resume-processing":
+        try:
+            return how, resume(spark, spec, last)
+        except RunTaken:
+            return "none", None
+    return how, None
+
+
+# Bytes that a compacted landing's files have about.
+FILE_BYTES = 128 * 1024 * 1024
+
+
+def compact(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name: str) -> dict:
+    """Merge the visible loads of a table into one new full load of few files.
+
+    Reads the landed files, not the source.  The merged load carries the
+    bookmark on, so increments go on after it.  Readers see the old loads until
+    its ledger row is written, and the merged one from then on.  If another
+    load was published meanwhile, nothing is published and the result's state
+    is ``errored``; compact again.
+    """
+    ledger = Ledger(spark, spec.root)
+    loads = visible_loads(ledger.read(), schema_name, table_name)
+    rows = read_loads(spark, loads, dialect=spec.dialect)
+    column = spec.bookmarks.get((schema_name, table_name))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load([load["path"] for load in loads])
+    size = files.agg(F.sum("length")).first()[0] or 0
+
+    def unchanged() -> None:
+        if [load["path"] for load in visible_loads(ledger.read(), schema_name, table_name)] != [load["path"] for load in loads]:
+            raise RuntimeError("another load was published while this one was merging")
+
+    run_id = new_run_id()
+    with marked_running(spark, spec.root, run_id):
+        return load_table(replace(spec, stamp_column=None), ledger, run_id, now(), schema_name, table_name, rows=rows.coalesce(-(-size // FILE_BYTES) or 1),
+                          bookmark=current_bookmark(spec, ledger, schema_name, table_name, column) if column else None,
+                          before_publish=unchanged)
+
+
+def repair(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name: str) -> str | None:
+    """Mend a landed copy that differs from its source, row by row and without a key.
+
+    Surplus rows go and missing ones are added from the source.  What stays is
+    published as a new full load, and what is added as an increment after it,
+    both by one ledger write, so readers see either the old or the mended copy.
+    Without surplus rows only the increment is landed.  Returns the run that
+    added rows or rewrote the copy, or None if there was nothing to mend.
+    Raises if the mended copy still differs.
+    """
+    ledger = Ledger(spark, spec.root)
+    source = spec.source.scan(schema_name, table_name, spec.split_for(schema_name, table_name))
+    difference = checks.reconcile(source, read_published(spark, spec.root, schema_name, table_name, spec.dialect))
+    wrong = difference.agg(F.coalesce(F.sum((F.col("delta") < 0).cast("int")), F.lit(0)), F.count("*")).first()
+    if wrong[1] == 0:
+        return None
+    run_id, started = new_run_id(), now()
+    landed = read_published(spark, spec.root, schema_name, table_name, spec.dialect)
+    ledger.hold()
+    with marked_running(spark, spec.root, run_id):
+        parts = []
+        if wrong[0]:
+            parts.append((run_id, "full", checks.common_rows(source, landed)))
+        parts.append((f"{run_id}-added", "incremental", checks.missing_rows(source, landed)))
+        done = [load_table(spec, ledger, run, started, schema_name, table_name, kind, rows=rows) for run, kind, rows in parts]
+        if any(d["state"] != "loaded" for d in done):
+            raise RuntimeError("; ".join(str(d.get("error")) for d in done if d["state"] != "loaded"))
+        ledger.flush()
+    if not checks.reconcile(source, read_published(spark, spec.root, schema_name, table_name, spec.dialect)).isEmpty():
+        raise RuntimeError(f"{schema_name}.{table_name} changed while it was mended")
+    return run_id

@@ -29,7 +29,7 @@ def visible_loads(ledger: DataFrame, schema_name: str, table_name: str) -> list:
     v = L.visible_loads(ledger).where(
         (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name)
     )
-    return sorted(v.select("run_id", "seq", "kind", "path", "format", "schema_json", "bookmark").collect(),
+    return sorted(v.select("run_id", "seq", "kind", "path", "format", "schema_json", "bookmark", "n_rows").collect(),
                   key=lambda r: r["seq"])
 
 

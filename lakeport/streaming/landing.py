@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,13 +175,17 @@ def landing_watch_stream(spark: SparkSession, source: str, root: str, out: str,
 
 def land_stream_published(spark: SparkSession, source: str, schema: T.StructType, root: str,
                           schema_name: str, table_name: str, checkpoint: str, fmt: str = "parquet",
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None, extra: dict[str, str] | None = None,
+                          after_publish: Callable[[int], None] | None = None) -> None:
     """Land a file stream as incremental loads that the ledger publishes.
 
     Each micro-batch becomes one incremental load whose run id names the stream
     (by the id in its checkpoint) and the batch, so batch readers of the landing (``read_published``) see streamed
     rows like any other load.  A replayed batch whose load is already
     published is skipped, which makes the ledger the exactly-once commit log.
+    Several streams may land in one table at the same time, each with its own
+    checkpoint; ``extra`` adds columns of fixed text, such as the feed's name.
+    ``after_publish`` is called with the number of each batch once it is visible.
     """
     from lakeport.plans import loads
     from lakeport.plans.ledger_store import Ledger
@@ -196,9 +201,12 @@ def land_stream_published(spark: SparkSession, source: str, schema: T.StructType
         )
         if not done.isEmpty():
             return
-        result = loads.append_increment(spark, spec, schema_name, table_name, batch, run_id=run + uuid.uuid4().hex[:8])
+        rows = batch.withColumns({c: F.lit(v) for c, v in (extra or {}).items()})
+        result = loads.append_increment(spark, spec, schema_name, table_name, rows, run_id=run + uuid.uuid4().hex[:8])
         if result["state"] != "loaded":
             raise RuntimeError(result.get("error"))
+        if after_publish is not None:
+            after_publish(batch_id)
 
     q = (
         _reader(spark, schema, source, max_files_per_trigger)

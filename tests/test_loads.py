@@ -48,9 +48,11 @@ def test_full_load_equals_source_in_both_formats(spark, raw):
         assert states == ["queued", "loading", "loaded"]
 
 
-def test_copy_plan_has_no_exchange(spark, raw):
-    plan = raw._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+def test_a_load_shuffles_nothing(spark, raw):
+    # A shuffle would make one task, and so one file, of these few rows.
+    spec = _spec(spark, spark.range(50, numPartitions=5).toDF("n"), "parquet")
+    result = loads.full_load(spark, spec, tables=[RAW])
+    assert len(spark.read.parquet(result.tables[0]["path"]).inputFiles()) == 5
 
 
 def test_reload_replaces_and_failed_reload_keeps_previous(spark, raw):
@@ -96,8 +98,7 @@ def test_incremental_adds_nothing_when_nothing_is_new(spark, raw):
 
 def test_incremental_window_is_pushed_to_the_scan(spark, sf0001):
     spec = loads.LoadSpec(TableSource(spark, {RAW: f"{sf0001}/raw_src.parquet"}), fresh_dir(spark, "t-push"))
-    src = spec.source.scan(*RAW)
-    window = src.where(F.col("src_dts") > F.lit("2025-01-01").cast("timestamp_ntz"))
+    _, _, window = loads.new_rows(spec, Ledger(spark, spec.root), *RAW, "src_dts", since="2025-01-01")
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(src_dts), GreaterThan(src_dts" in plan
 
@@ -253,9 +254,9 @@ def test_jdbc_scan_cuts_a_hot_value_by_a_second_column(spark, raw):
 def test_incremental_window_is_pushed_into_the_database(spark, raw):
     url = derby_memory_url(f"t_{uuid.uuid4().hex[:8]}")
     sinks.append_table(raw, sinks.JdbcTarget(url, DERBY_DRIVER), '"dbo"."raw_src"')
-    src = JdbcSource(spark, url, DERBY_DRIVER).scan(*RAW, Split("empid", 4))
+    spec = loads.LoadSpec(JdbcSource(spark, url, DERBY_DRIVER), fresh_dir(spark, "t-jdbc-push"), split={RAW: Split("empid", 4)})
     low = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
-    window = src.where(F.col("src_dts").isNotNull() & (F.col("src_dts") > low))
+    _, _, window = loads.new_rows(spec, Ledger(spark, spec.root), *RAW, "src_dts", since="2025-01-01 00:00:00")
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(src_dts" in plan and "PushedFilters" in plan
     assert _multiset(window) == _multiset(raw.where(F.col("src_dts") > low))
@@ -294,6 +295,6 @@ def test_start_picks_first_start_reload_or_resume(spark, raw, sf0001):
         dict(run_id=stopped, mapping_id=1, schema_name="tpch", table_name="nation", kind="full", state="loading",
              run_started_at=second.tables[0]["run_started_at"])])
     with loads.marked_running(spark, spec.root, stopped):
-        assert loads.start(spark, spec) == ("already-running", None)
+        assert loads.start(spark, spec) == ("none", None)
     mode, third = loads.start(spark, spec)
     assert mode == "resume-processing" and third.run_id == stopped and third.succeeded
