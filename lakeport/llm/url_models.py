@@ -7,8 +7,9 @@ rule fits is blocked if the model of blocked ones explains it better, by a
 margin per character that is calibrated on ruled addresses of sites kept out of
 training.
 
-Counts come from all addresses.  They are added up in hashed tables of a fixed
-size, so the models that are broadcast don't grow with the input.
+Counts come from all addresses and are exact for every context, whatever the size
+of the table.  What is broadcast has one entry for each distinct context of the
+ruled addresses, about 50 bytes.
 """
 
 from __future__ import annotations
@@ -72,78 +73,81 @@ def unruled_part(rules: list[tuple[str, str, str]], url: str) -> Column:
     return F.when(F.contains(F.col(url), F.lit("://")), F.concat(ends[0], F.array_join(own_labels(rules), "."), path, ends[1])).otherwise(F.col(url))
 
 
-def context_slots(data: np.ndarray, at: np.ndarray, order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each order and byte, the table slots of its context and of context and byte.  A text begins after zeros."""
+def context_keys(data: np.ndarray, at: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each order and byte, a 64-bit hash of its context and one of context and byte.  A text begins after zeros."""
     place = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
     context = np.zeros(len(data), np.uint64)
-    slots = np.zeros((2, order + 1, len(data)), np.int64)
+    keys = np.zeros((2, order + 1, len(data)), np.uint64)
     for n in range(order + 1):
         if n:
             before = np.zeros(len(data), np.uint64)
             before[n:] = data[:-n].astype(np.uint64) + np.uint64(1)
             before[place < n] = 0
             context = mix(context * np.uint64(257) + before + np.uint64(n))
-        slots[0, n] = context >> np.uint64(64 - bits)
-        slots[1, n] = mix(context + data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(7)) >> np.uint64(64 - bits)
-    return slots[0], slots[1]
+        keys[0, n] = context
+        keys[1, n] = mix(context + data.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(7))
+    return keys[0], keys[1]
 
 
 @dataclass
-class MarkovModel:
-    """Counts of contexts and of contexts with the next byte, one row for each order."""
+class MarkovModels:
+    """Models of several groups of texts: how often each group has a context, alone and with the next byte."""
 
-    contexts: np.ndarray
-    follows: np.ndarray
-    bits: int
+    keys: np.ndarray
+    counts: np.ndarray  # a row for each group
+    order: int
     lean: float = 4.0
 
-    def log_likelihood(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Natural log of each byte's probability; `lean` is the weight of the next shorter context, in observations."""
-        p = np.full(before.shape[1], 1 / 256)
-        for n in range(len(self.contexts)):
-            seen = np.maximum(self.contexts[n][before[n]], self.follows[n][after[n]])
-            p = (self.follows[n][after[n]] + self.lean * p) / (seen + self.lean)
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each group's counts of the given keys."""
+        if not len(self.keys):
+            return np.zeros((len(self.counts), len(keys)))
+        at = np.searchsorted(self.keys, keys)
+        at[at == len(self.keys)] = 0
+        return self.counts[:, at] * (self.keys[at] == keys)
+
+    def log_likelihoods(self, contexts: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """Natural log of each byte's probability in each group; `lean` is the weight of the next shorter context, in observations."""
+        p = np.full((len(self.counts), contexts.shape[1]), 1 / 256)
+        for n in range(self.order + 1):
+            then = self.find(follows[n])
+            p = (then + self.lean * p) / (np.maximum(self.find(contexts[n]), then) + self.lean)
         return np.log(p)
 
 
-def train_models(urls: DataFrame, url: str, blocked: str, order: int, bits: int) -> list[MarkovModel]:
-    """Models of the addresses whose column `blocked` is false and of those where it is true."""
-    size = 1 << bits
+def train_models(urls: DataFrame, url: str, group: str, groups: int, order: int) -> MarkovModels:
+    """Models of the addresses of each group, which the column `group` numbers from 0."""
     small_batches(urls, 10_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, 2, order + 1, size), np.int64)
         for batch in batches:
-            for label in (0, 1):
-                chosen = batch.filter(pa.array(batch.column(1).to_numpy(zero_copy_only=False).astype(int) == label))
+            for g in range(groups):
+                chosen = batch.filter(pa.array(batch.column(1).to_numpy() == g))
                 for _, _, data, at in blocks(chosen.column(0)):
-                    for part, slots in enumerate(context_slots(data, at, order, bits)):
-                        for n in range(order + 1):
-                            table[label, part, n] += np.bincount(slots[n], minlength=size)
-        used = np.flatnonzero(table.ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table.ravel()[used])], names=["slot", "n"])
+                    keys, n = np.unique(np.concatenate([x.ravel() for x in context_keys(data, at, order)]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), g, np.int32)), pa.array(n)], names=["key", "group", "n"])
 
-    counts = urls.select(F.col(url), F.col(blocked)).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(4 * (order + 1) * size)
-    table[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
-    table = table.reshape(2, 2, order + 1, size)
-    return [MarkovModel(table[label, 0], table[label, 1], bits) for label in (0, 1)]
+    counted = urls.select(F.col(url), F.col(group).cast("int")).mapInArrow(count, "key long, group int, n long")
+    sums = [F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in range(groups)]
+    found = counted.groupBy("key").agg(*sums).toArrow()
+    keys = found.column("key").to_numpy().view(np.uint64)
+    ordered = np.argsort(keys)
+    return MarkovModels(keys[ordered], np.stack([found.column(f"n{g}").to_numpy()[ordered].astype(np.float64) for g in range(groups)]), order)
 
 
-def score_urls(df: DataFrame, models: list[MarkovModel], url: str, name: str) -> DataFrame:
-    """df with the log-likelihood difference per byte; above 0, the second model explains the address better."""
+def score_urls(df: DataFrame, models: MarkovModels, url: str, names: list[str]) -> DataFrame:
+    """df with a column for every two groups: the log-likelihood difference per byte, above 0 where the second explains the address better."""
     shared = df.sparkSession.sparkContext.broadcast(models)
 
     def compute(column: pa.Array) -> list:
-        out = [np.zeros(0)]
-        for _, _, data, at in blocks(column):
-            models = shared.value
-            slots = context_slots(data, at, len(models[0].contexts) - 1, models[0].bits)
-            each = np.concatenate([[0], np.cumsum(models[1].log_likelihood(*slots) - models[0].log_likelihood(*slots))])
-            out.append((each[at[1:]] - each[at[:-1]]) / np.maximum(np.diff(at), 1))
-        return [np.concatenate(out)]
+        out = [np.zeros((len(names), 0))]
+        for _, _, data, at in blocks(column, 1 << 16):
+            likely = shared.value.log_likelihoods(*context_keys(data, at, shared.value.order))
+            each = np.concatenate([np.zeros((len(names), 1)), np.cumsum(likely[1::2] - likely[::2], axis=1)], axis=1)
+            out.append((each[:, at[1:]] - each[:, at[:-1]]) / np.maximum(np.diff(at), 1))
+        return list(np.concatenate(out, axis=1))
 
-    return map_text(df, url, compute, [T.StructField(name, T.DoubleType())], df.columns)
+    return map_text(df, url, compute, [T.StructField(name, T.DoubleType()) for name in names], df.columns)
 
 
 def calibrate(scored: DataFrame, blocked: str, score: str, false_blocks: float) -> float:
@@ -158,7 +162,7 @@ def calibrate(scored: DataFrame, blocked: str, score: str, false_blocks: float)
     return 0.0
 
 
-def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url", order: int = 5, bits: int = 16, false_blocks: float = 0.02) -> DataFrame:
+def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url", order: int = 5, false_blocks: float = 0.02) -> DataFrame:
     """df with `host`, `path`, `rule`, `verdict` (allow or block) and `margin`, replacing columns of these names.
 
     A rule (host, path, verdict) fits its host and all subdomains where the
@@ -175,14 +179,14 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str, str]], url: str = "url
     half = F.pmod(F.xxhash64(F.coalesce(F.get(F.reverse(own_labels(rules)), F.lit(0)), F.lit(""))), F.lit(2))
     judged = judged.withColumn("__half", half)
     ruled = judged.where(F.col("__rule").isNotNull()).select("__part", "__blocked", "__half")
-    models = [train_models(ruled.where(F.col("__half") != i), "__part", "__blocked", order, bits) for i in (0, 1)]
+    models = train_models(ruled.withColumn("__group", 2 * F.col("__half") + F.col("__blocked").cast("int")), "__part", "__group", 4, order)
 
     def scored_by_others(rows: DataFrame, name: str) -> DataFrame:
-        both = score_urls(score_urls(rows, models[0], "__part", "__first"), models[1], "__part", "__second")
-        return both.withColumn(name, F.when(F.col("__half") == 0, F.col("__first")).otherwise(F.col("__second"))).drop("__first", "__second")
+        both = score_urls(rows, models, "__part", ["__first", "__second"])
+        return both.withColumn(name, F.when(F.col("__half") == 0, F.col("__second")).otherwise(F.col("__first"))).drop("__first", "__second")
 
     margin = calibrate(scored_by_others(ruled, "__margin"), "__blocked", "__margin", false_blocks)
-    if not all(m.contexts[0].any() for pair in models for m in pair):
+    if not models.counts.any(axis=1).all():
         margin = float("inf")
     scored = scored_by_others(judged, "margin")
     by_model = F.when(F.col("margin") > margin, "block").otherwise("allow")
