@@ -29,9 +29,10 @@ KEY_SETTING = "lakeport.pseudonym.key"
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-#: Kinds in the order in which they are looked for, with their patterns; a number doesn't begin or end inside a longer one.
+#: Kinds in the order in which they are looked for, with their patterns; a number doesn't begin or end inside a longer one,
+#: and a name doesn't begin inside one, so that a long run of letters is read once.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:(?:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?)(?P<secret_value>[A-Za-z0-9_+/-]{12,})",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
