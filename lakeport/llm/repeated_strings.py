@@ -208,7 +208,11 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     asked = rows.join(found.join(earliest, "text_hash"), ["text_hash", "id"]).select("id", "text_hash", "anchors", "text")
     parts = max(1, -(-(found.agg(F.sum(F.size("anchors"))).first()[0] or 0) // PART_ROWS))
     right, before = length, length - GRAM
-    width = 8 + right + before + 2
+    # Two measures end a row, and each row has the number of bytes it shares; both are as wide as they must be.
+    measure = np.dtype(np.uint8 if length < 256 else ">u2")
+    tail = 2 * measure.itemsize
+    width = 8 + right + before + tail
+    share = np.dtype(np.uint8 if width < 256 else np.uint16 if width < 65536 else np.uint32)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, owners, n = [], [], 0
@@ -221,7 +225,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             part = (table[:, :4].copy().view(">u4").ravel().astype(np.int64) * parts) >> 32
             cut = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
             out = [(int(part[a]), *front_coded(table[a:b]), own[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1].astype(np.uint8).tobytes() for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary()), pa.array([x[3].tobytes() for x in out], pa.binary())], names=["part", "shared", "rest", "owners"])
+            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1].astype(share).tobytes() for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary()), pa.array([x[3].tobytes() for x in out], pa.binary())], names=["part", "shared", "rest", "owners"])
 
         for batch in batches:
             ids, names, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
@@ -239,8 +243,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
                 padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(right, np.uint8)])
                 ahead, back = (high + length - place)[:, None], (place - low)[:, None]
                 table[:, 8 : 8 + right] = np.where(np.arange(right) < ahead, padded[before + place[:, None] + np.arange(right)], 0)
-                table[:, 8 + right : -2] = np.where(np.arange(before) < back, padded[before + place[:, None] - 1 - np.arange(before)], 0)
-                table[:, -2:] = np.concatenate([ahead, back], axis=1)
+                table[:, 8 + right : -tail] = np.where(np.arange(before) < back, padded[before + place[:, None] - 1 - np.arange(before)], 0)
+                table[:, -tail:] = np.concatenate([ahead, back], axis=1).astype(measure).view(np.uint8)
                 held.append(table)
                 owners.append(np.stack([ids[first + doc], names[first + doc], low - at[doc]], axis=1))
                 n += len(some)
@@ -251,7 +255,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             yield flush()
 
     def judge(table: pa.Table) -> pa.Table:
-        shared = [np.frombuffer(x.as_py(), np.uint8).astype(np.int64) for x in table.column("shared")]
+        shared = [np.frombuffer(x.as_py(), share).astype(np.int64) for x in table.column("shared")]
         rest = [x.as_py() for x in table.column("rest")]
         owners = [np.frombuffer(x.as_py(), np.int64).reshape(-1, 3) for x in table.column("owners")]
         heads, found = [], []
@@ -281,7 +285,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         mine, members = mine[order], members[order]
         first = np.append(True, group[1:] != group[:-1])
         rows = np.frombuffer(b"".join(heads), np.uint8).reshape(-1, width)
-        ahead, back = rows[:, -2].astype(np.int64), rows[:, -1].astype(np.int64)
+        ahead, back = rows[:, -tail:].copy().view(measure).astype(np.int64).T
         many = ahead + back - length + 1
         # All but the first of equal stretches are repeated whole; a repeated row has the first one twice.
         whole = np.flatnonzero((mine != mine[first][group]).any(axis=1))
@@ -298,7 +302,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             some = chosen[a:b]
             if not len(some):
                 continue
-            stretch = np.concatenate([rows[some, 8 + right : -2][:, ::-1], rows[some, 8 : 8 + right]], axis=1)
+            stretch = np.concatenate([rows[some, 8 + right : -tail][:, ::-1], rows[some, 8 : 8 + right]], axis=1)
             place = np.arange(before + right)
             used = (place >= before - back[some][:, None]) & (place < before + ahead[some][:, None])
             again = repeated_starts(keys[some], stretch[used], ahead[some] + back[some], back[some], firsts[some], length)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -116,18 +117,19 @@ def test_failing_documents_of_a_poor_host_go(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == {700 + i for i in range(100) if i % 10 < 4}
 
 
-def test_repeated_strings(table, docs):
+@pytest.mark.parametrize("length", [100, 200, 300])
+def test_repeated_strings(table, docs, length):
     seen, want = set(), Counter()
     for i, text in sorted(docs, key=lambda x: x[0]):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
-        for j in range(len(data) - 99):
-            if data[j : j + 100] in seen:
-                gone[j : j + 100] = True
-            seen.add(data[j : j + 100])
+        for j in range(len(data) - length + 1):
+            if data[j : j + length] in seen:
+                gone[j : j + length] = True
+            seen.add(data[j : j + length])
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         want[i, len(data), int(gone.sum()), int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()), hashlib.sha256(kept).digest()] += 1
-    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in repeated_strings.remove_repeats(table).collect())
+    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in repeated_strings.remove_repeats(table, length=length).collect())
     assert got == want
 
 
@@ -256,3 +258,43 @@ def test_numbers_are_found_beside_other_text():
         alone = pseudonyms.replace_all(value, key)[0]
         for form in ("{} 12/27", "{} 123", "{}-123", "{} EUR", "{} BIC", "{}-", "12 {}", "AB12 CDEF GHIJ {}"):
             assert pseudonyms.replace_all(form.format(value), key) == (form.format(alone), [kind])
+
+
+def test_url_models_count_every_context(spark):
+    # Addresses made up for the test.
+    urls = [(f"http://{w}.org/{i}/{w}", g) for i in range(40) for g, w in enumerate(("news", "shop", "wiki", "spam"))]
+    order, lean = 3, 4.0
+    models = url_models.train_models(spark.createDataFrame(urls, "url string, kind int").repartition(3), "url", "kind", 4, order)
+
+    def padded(text):
+        return [-1] * order + list(text.encode())
+
+    counts = [Counter() for _ in range(4)]
+    for url, g in urls:
+        x = padded(url)
+        for i in range(order, len(x)):
+            counts[g].update([tuple(x[i - n : i]) for n in range(order + 1)])
+            counts[g].update([(*x[i - n : i], "then", x[i]) for n in range(order + 1)])
+
+    def likelihood(g, text):
+        x, total = padded(text), 0.0
+        for i in range(order, len(x)):
+            p = 1 / 256
+            for n in range(order + 1):
+                p = (counts[g][(*x[i - n : i], "then", x[i])] + lean * p) / (counts[g][tuple(x[i - n : i])] + lean)
+            total += np.log(p)
+        return total / len(text.encode())
+
+    asked = ["http://news.org/7/wiki", "é", "spam" * 50]
+    got = url_models.score_urls(spark.createDataFrame([(u,) for u in asked], "url string"), models, "url", ["a", "b"]).collect()
+    for r in got:
+        assert r.a == pytest.approx(likelihood(1, r.url) - likelihood(0, r.url))
+        assert r.b == pytest.approx(likelihood(3, r.url) - likelihood(2, r.url))
+
+
+def test_personal_data_in_very_long_runs_takes_seconds():
+    # Made-up runs: a megabyte each of hexadecimal digits, digits, and almost mail addresses.
+    for text in ("deadbeef" * 125_000, "1234567890" * 100_000, "x@" + "b" * 1_000_000, "a@" * 500_000):
+        started = time.time()
+        assert pseudonyms.FIND.search(text) is None
+        assert time.time() - started < 20
