@@ -66,9 +66,8 @@ LICENSES = [
     ("cc-by", "creative commons", r"creative commons attribution"),
 ]
 
-#: How a licence is granted, from the clearest statement to its bare name: pattern around the name, and weight.
+#: How a licence is granted by its name, from the clearest statement to the bare name: pattern around the name, and weight.
 FORMS = [
-    (r"spdx license identifier {}", 1.0),
     (r"permission is granted to copy distribute and or modify this \w+ under the terms of (?:the |a )?{}", 1.0),
     (r"(?:licen[sc]ed|released|distributed|available|published|provided) under the terms (?:and conditions )?of (?:the |a )?{}", 1.0),
     (r"(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the |a |an )?{}", 1.0),
@@ -77,8 +76,74 @@ FORMS = [
     (r"{}", 0.5),
 ]
 
+#: Label and standard identifier, as it stands after "SPDX-License-Identifier:".
+IDENTIFIERS = [
+    ("agpl-3", r"agpl 3 0"),
+    ("lgpl-3", r"lgpl 3 0"),
+    ("lgpl-2.1", r"lgpl 2 1"),
+    ("lgpl-2", r"lgpl 2 0"),
+    ("gpl-3", r"gpl 3 0"),
+    ("gpl-2", r"gpl 2 0"),
+    ("gfdl", r"gfdl 1 [1-3]"),
+    ("apache-1.1", r"apache 1 1"),
+    ("apache-2", r"apache 2 0"),
+    ("mit-0", r"mit 0"),
+    ("mit", r"mit"),
+    ("bsd-4-clause", r"bsd 4 clause"),
+    ("bsd-3-clause", r"bsd 3 clause"),
+    ("bsd-2-clause", r"bsd 2 clause"),
+    ("0bsd", r"0bsd"),
+    ("mpl-2", r"mpl 2 0"),
+    ("mpl-1.1", r"mpl 1 1"),
+    ("epl-2", r"epl 2 0"),
+    ("epl-1", r"epl 1 0"),
+    ("eupl-1.2", r"eupl 1 2"),
+    ("cddl-1", r"cddl 1 [01]"),
+    ("artistic-2", r"artistic 2 0"),
+    ("boost-1", r"bsl 1 0"),
+    ("isc", r"isc"),
+    ("zlib", r"zlib"),
+    ("psf-2", r"(?:psf|python) 2 0"),
+    ("ofl-1.1", r"ofl 1 1"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"wtfpl"),
+    ("odbl-1", r"odbl 1 0"),
+    ("cc0", r"cc0 1 0"),
+    ("cc-by-nc-nd", r"cc by nc nd [1-4] [05]"),
+    ("cc-by-nc-sa", r"cc by nc sa [1-4] [05]"),
+    ("cc-by-nc", r"cc by nc [1-4] [05]"),
+    ("cc-by-nd", r"cc by nd [1-4] [05]"),
+    ("cc-by-sa", r"cc by sa [1-4] [05]"),
+    ("cc-by", r"cc by [1-4] [05]"),
+]
+
+#: Label, keyword and wording of file headers and of the licences themselves; of two that overlap the first says more.
+WORDINGS = [
+    ("agpl-3", "affero", r"gnu affero general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-3", "lesser", r"gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public license as published by the free software foundation (?:either )?version 2 1"),
+    ("lgpl-2", "library general", r"gnu library general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3", "general public", r"gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("gpl-2", "general public", r"gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("agpl-3", "affero", r"gnu affero general public license version 3 19 november 2007"),
+    ("lgpl-3", "lesser", r"gnu lesser general public license version 3 29 june 2007"),
+    ("gpl-3", "general public", r"gnu general public license version 3 29 june 2007"),
+    ("gpl-2", "general public", r"gnu general public license version 2 june 1991"),
+    ("boost-1", "accompanying documentation", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-4-clause", "redistribution and use", r"redistribution and use in source and binary forms .{1,900}? all advertising materials mentioning features .{1,900}? (?:neither the name|the name) .{1,300}? derived from this software"),
+    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms .{1,900}? (?:neither the name|the name) .{1,300}? derived from this software"),
+    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("zlib", "altered source", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
+    ("mpl-2", "source code form", r"this source code form is subject to the terms of the mozilla public license v 2"),
+    ("cc0", "waived all copyright", r"has waived all copyright and related or neighboring rights"),
+]
+
 #: Words of which a text must hold one before any rule is tried.
-GATE = ["licen", "cc by", "cc0", "gpl", "creative commons", "wtfpl"]
+GATE = ["licen", "cc by", "cc0", "gpl", "creative commons", "wtfpl", "hereby granted", "redistribution and use", "altered source", "unencumbered", "waived all"]
 
 
 @dataclass(frozen=True)
@@ -93,9 +158,11 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """Every form of every licence: clearer forms rank first and, within a form, the licences in their order."""
-    pairs = [(form, weight, *license) for form, weight in FORMS for license in LICENSES]
-    return [Signature(i, label, word, f" {form.format(f'(?:{name})')}(?= )", weight) for i, (form, weight, label, word, name) in enumerate(pairs)]
+    """Licence wordings, then identifiers, then every form of every licence's name, from the clearest to the barest."""
+    rules = [(label, word, text, 1.0) for label, word, text in WORDINGS]
+    rules += [(label, "spdx license", f"spdx license identifier {name}", 1.0) for label, name in IDENTIFIERS]
+    rules += [(label, word, form.format(f"(?:{name})"), weight) for form, weight in FORMS for label, word, name in LICENSES]
+    return [Signature(i, label, word, f" {pattern}(?= )", weight) for i, (label, word, pattern, weight) in enumerate(rules)]
 
 
 def as_words(text: Column) -> Column:

@@ -298,3 +298,30 @@ def test_personal_data_in_very_long_runs_takes_seconds():
         started = time.time()
         assert pseudonyms.FIND.search(text) is None
         assert time.time() - started < 20
+
+
+BSD = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:\n 1. Redistributions of source code must retain the above copyright notice."
+REAL_WORDINGS = {
+    "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: Apache-2.0": "apache-2",
+    "/* SPDX-License-Identifier: BSD-3-Clause */": "bsd-3-clause",
+    "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+    "SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl-3",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "gpl-3",
+    "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    BSD: "bsd-2-clause",
+    BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without permission.": "bsd-3-clause",
+    "Licensed under the Apache License, Version 2.0 (the \"License\");": "apache-2",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "Altered source versions must be plainly marked as such, and must not be misrepresented": "zlib",
+    "Permission is granted to the user to redistribute the altered text": "",
+}
+
+
+def test_real_licence_wordings(spark):
+    df = spark.createDataFrame([(t,) for t in REAL_WORDINGS], "text string")
+    assert {r.text: ",".join(r.labels) for r in licenses.scan_licenses(df).collect()} == REAL_WORDINGS
