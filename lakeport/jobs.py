@@ -86,6 +86,10 @@ def table_load_trend_job(spark, d):
     return ledger.table_load_trend(_ledger(spark, d))
 
 
+def table_size_forecast_job(spark, d):
+    return ledger.table_size_forecast(_ledger(spark, d))
+
+
 def run_table_durations_job(spark, d):
     return ledger.run_table_durations(_ledger(spark, d))
 

@@ -270,6 +270,21 @@ def table_load_trend(ledger: DataFrame) -> DataFrame:
     )
 
 
+def table_size_forecast(ledger: DataFrame) -> DataFrame:
+    """Each table's expected rows at its next full load: a straight line through its full loads so far.
+
+    The line is fitted by least squares over the loads' order.  A table with
+    one load is expected to stay as it is, and none to fall below 0 rows.
+    """
+    full = published_loads(ledger).where((F.col("kind") == "full") & F.col("n_rows").isNotNull())
+    numbered = full.withColumn("no", F.row_number().over(Window.partitionBy(*TABLE).orderBy("seq")))
+    line = F.regr_intercept("n_rows", "no") + F.regr_slope("n_rows", "no") * (F.count("*") + 1)
+    last = F.max_by("n_rows", "no")
+    return numbered.groupBy(*TABLE).agg(
+        F.count("*").alias("n_loads"), last.alias("last_n_rows"),
+        F.greatest(F.lit(0.0), F.when(F.count("*") == 1, last.cast("double")).otherwise(line)).alias("next_n_rows"))
+
+
 def run_table_durations(ledger: DataFrame) -> DataFrame:
     """Per successful run and table: loading and loaded times, rows per second."""
     t = (

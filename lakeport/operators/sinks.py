@@ -11,10 +11,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeport.functions.conform import RAW_SRC_COLUMNS, conform
 from lakeport.sources.tables import JdbcSource
 
 # Written for NULL in one-column tables (whose NULL row would otherwise be an
@@ -316,13 +318,45 @@ def stamp(df: DataFrame, column: str, at) -> DataFrame:
     return df.withColumn(column, value)
 
 
+def append_batches(df: DataFrame, target: JdbcTarget, table: str, batch: str, columns: list[str]) -> dict:
+    """Insert the ``columns`` of each batch in a transaction of its own; returns the error of each batch that failed.
+
+    All rows first fill a staging table in parallel.  The database then copies
+    one batch after the other, so a batch that breaks a constraint leaves its
+    neighbours committed.
+    """
+    spark, quote = df.sparkSession, JdbcSource(df.sparkSession, target.url).ident
+    df.limit(0).select(*columns).write.format("jdbc").options(**target.options()).option("dbtable", table).mode("ignore").save()
+    end = table[-1] if table[-1] in '"`]' else ""
+    staging = f"{table.removesuffix(end)}_{uuid.uuid4().hex[:12]}{end}"
+    # Databases may not compare long texts, so batches go by a number.
+    number = F.xxhash64(df[f"`{batch}`"])
+    staged = df.select(number.alias("staged_batch"), *columns)
+    append_table(staged, target, staging)
+    failed = {}
+    try:
+        expected, found = df.count(), read_table(spark, target, staging).count()
+        if found != expected:  # a task that ran again after its commit
+            raise RuntimeError(f"{found} rows were staged for {table} instead of {expected}; nothing was inserted")
+        execute(spark, target, f"CREATE INDEX {quote('i_' + uuid.uuid4().hex[:12])} ON {staging} ({quote('staged_batch')})")
+        names = ", ".join(map(quote, columns))
+        for name, staged_batch in df.select(batch, number).distinct().toLocalIterator():
+            try:
+                execute(spark, target, f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE {quote('staged_batch')} = {staged_batch}")
+            except Py4JJavaError as exc:  # what the database said
+                failed[name] = exc.java_exception.getMessage()
+    finally:
+        execute(spark, target, f"DROP TABLE {staging}")
+    return failed
+
+
 def load_text_batches(conformed: DataFrame, target: JdbcTarget, table: str, quarantine: str,
                       typed_columns: list[str], batch: str = "batch_id", line: str = "line_no") -> None:
-    """Insert conformed text batches, each batch all or nothing.
+    """Insert conformed text batches, each batch all or nothing and on its own.
 
-    A batch with any rejected row is quarantined (with the reason of its first
-    bad line) and none of its rows is inserted.  Good rows are clustered by
-    batch, so every batch lies in one partition, which is one transaction.
+    A batch with any rejected row is quarantined with the reason of its first
+    bad line, and a batch that the database refuses with the database's error.
+    None of their rows is inserted.
     """
     bad = F.col("reject_reason").isNotNull()
     per_batch = conformed.groupBy(batch).agg(
@@ -333,4 +367,33 @@ def load_text_batches(conformed: DataFrame, target: JdbcTarget, table: str, quar
     rejected = per_batch.where(F.col("n_rejected") > 0)
     rejected.write.mode("errorifexists").parquet(quarantine)
     good = conformed.join(rejected.select(batch), batch, "left_anti")
-    append_table(good.repartition(batch).select(*typed_columns), target, table)
+    failed = append_batches(good, target, table, batch, typed_columns)
+    if failed:
+        errors = conformed.sparkSession.createDataFrame(list(failed.items()), T.StructType([conformed.schema[batch], T.StructField("error", T.StringType())]))
+        refused = per_batch.join(errors, batch).select(batch, "n_rows", "n_rejected", F.col("error").alias("reject_reason"))
+        refused.write.mode("append").parquet(quarantine)
+
+
+def load_repaired_batches(rows: DataFrame, fields: list[str], target: JdbcTarget, table: str, quarantine: str,
+                          batch: str = "batch_id", line: str = "line_no") -> dict:
+    """Insert text batches in two attempts, blanking on the second what does not conform.
+
+    Attempt 1 inserts each batch whose rows all conform.  All rows of the
+    others go to ``quarantine`` with their original text and their
+    ``reject_reason``.  Attempt 2 reads them from there, sets every field that
+    breaks its rule to NULL and inserts these batches.  The table gets the
+    batch, the line, the typed columns, ``attempt`` and ``n_blanked`` (fields
+    of the row set to NULL).  Returns the batches that the database refused.
+    """
+    typed = [d.name for d in RAW_SRC_COLUMNS]
+    judged = conform(rows, fields, keep=(batch, line, *fields))
+    bad = judged.where(F.col("reject_reason").isNotNull()).select(F.col(batch).alias("bad_batch")).distinct()
+    same = F.col(batch).eqNullSafe(F.col("bad_batch"))
+    judged.join(bad, same, "left_semi").select(batch, line, *fields, "reject_reason").write.parquet(quarantine)
+    held = rows.sparkSession.read.parquet(quarantine)
+    columns = [batch, line, *typed, "attempt", "n_blanked"]
+    failed = {}
+    for attempt, some in ((1, judged.join(bad, same, "left_anti")), (2, conform(held, fields, keep=(batch, line, *fields)))):
+        blanked = sum(((F.col(f).isNotNull() & F.col(t).isNull()).cast("int") for f, t in zip(fields, typed, strict=True)), F.lit(0))
+        failed |= append_batches(some.withColumns({"attempt": F.lit(attempt), "n_blanked": blanked}), target, table, batch, columns)
+    return failed

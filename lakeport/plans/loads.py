@@ -46,8 +46,8 @@ class LoadSpec:
 
     ``bookmarks`` names the column of each (schema, table) that only grows and
     that incremental loads follow.  With ``stamp_column``, every landed row gets
-    the time at which its load started in a column of that name, so that rows of
-    repeated loads can be told apart.
+    the time at which its load started in a column of that name, or
+    ``stamp_at``, so that rows of repeated loads can be told apart.
     """
 
     source: Source
@@ -61,6 +61,7 @@ class LoadSpec:
     parallelism: int = 4
     bookmarks: dict[tuple[str, str], str] = field(default_factory=dict)
     stamp_column: str | None = None
+    stamp_at: dt.datetime | None = None
 
     def split_for(self, schema_name: str, table_name: str) -> Split | None:
         return self.split.get((schema_name, table_name))
@@ -114,7 +115,7 @@ def load_table(spec: LoadSpec, ledger: Ledger, run_id: str, run_started_at: dt.d
         df = rows if rows is not None else spec.source.scan(
             schema_name, table_name, spec.split_for(schema_name, table_name))
         if spec.stamp_column:
-            df = stamp(df, spec.stamp_column, run_started_at)
+            df = stamp(df, spec.stamp_column, spec.stamp_at or run_started_at)
         schema_json = df.schema.json()
     except Exception as exc:  # an unreadable table is an attempt that failed
         ledger.append([{**base, "state": "loading"}, {**base, "state": "errored", "error": _error_text(exc)}])

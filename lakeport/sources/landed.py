@@ -74,6 +74,14 @@ def read_published(spark: SparkSession, root: str, schema_name: str, table_name:
     return read_loads(spark, visible_loads(ledger, schema_name, table_name), dialect=dialect)
 
 
+def read_full_loads(spark: SparkSession, root: str, schema_name: str, table_name: str,
+                    dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
+    """The rows of all published full loads of a table, also of replaced ones whose files are still there."""
+    published = L.published_loads(Ledger(spark, root).read()).where(
+        (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name) & (F.col("kind") == "full"))
+    return read_loads(spark, published.orderBy("seq").collect(), dialect=dialect)
+
+
 def register_view(spark: SparkSession, root: str, schema_name: str, table_name: str,
                   view: str | None = None) -> DataFrame:
     """Expose a landed table to SQL under ``view`` (default: its table name)."""

@@ -202,3 +202,31 @@ def scan_selected(source, rules: DataFrame) -> dict[tuple[str, str], DataFrame]:
         raise ValueError(f"mapping {errors[0]['mapping_id']} cannot run: {errors[0]['reason']}")
     picked = sorted({(x["schema_name"], x["table_name"]) for x in selected.collect()})
     return {key: source.scan(*key) for key in picked}
+
+
+MAPPING_JSON = ("rules array<struct<`rule-type`: string, `rule-id`: string, `rule-name`: string, `rule-action`: string, "
+                "`object-locator`: struct<`schema-name`: string, `table-name`: string>>>")
+
+
+def check_mapping_files(spark: SparkSession, path: str, catalog: DataFrame) -> DataFrame:
+    """What each mapping file of a folder selects, or why it cannot run.
+
+    One row per file: ``file_name``, ``n_rules``, ``reason`` (as in
+    ``rule_errors``; 'unreadable' for a file that is not JSON with a list of
+    rules) and ``n_tables``, the catalog tables it selects.  A broken file
+    stops no other one.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.from_json("value", MAPPING_JSON)["rules"].alias("rules"))
+    files = files.withColumn("mapping_id", F.xxhash64("file_name"))
+    rule, place = F.col("r"), F.col("r.object-locator")
+    rules = files.select("mapping_id", F.explode("rules").alias("r")).select(
+        "mapping_id", rule["rule-id"].alias("rule_id"), rule["rule-name"].alias("rule_name"), rule["rule-type"].alias("rule_type"),
+        place["schema-name"].alias("schema_name"), place["table-name"].alias("table_name"), rule["rule-action"].alias("rule_action"),
+    ).dropDuplicates()
+    selected = _selected(rules, catalog)
+    tables = selected.groupBy("mapping_id").agg(F.count("*").alias("n"))
+    found = files.join(_errors(rules, selected), "mapping_id", "left").join(tables, "mapping_id", "left")
+    reason = F.when(F.col("rules").isNull(), "unreadable").when(F.size("rules") == 0, "no_include").otherwise(F.col("reason"))
+    return found.select("file_name", F.when(F.col("rules").isNotNull(), F.size("rules")).cast("bigint").alias("n_rules"), reason.alias("reason"),
+                        F.when(reason.isNull(), F.coalesce("n", F.lit(0))).otherwise(0).cast("bigint").alias("n_tables"))

@@ -191,6 +191,20 @@ def test_clean_text_batches_commit_and_others_do_not(spark):
     assert [(r.batch_id, r.n_rejected) for r in spark.read.parquet(quarantine).collect()] == [("b", 1)]
 
 
+def test_a_batch_that_the_database_refuses_leaves_its_neighbours(spark):
+    # Made up for the test: the table takes no n above 9.
+    rows = [("a", 1, 1, None), ("a", 2, 2, None), ("b", 1, 3, None), ("b", 2, 99, None), ("it's", 1, 5, None), (None, 1, 6, None)]
+    conformed = spark.createDataFrame(rows, "batch_id string, line_no int, n int, reject_reason string").repartition(1)
+    target = sinks.JdbcTarget(derby_memory_url(f"t_{uuid.uuid4().hex[:8]}"), DERBY_DRIVER)
+    sinks.append_table(conformed.select("n").limit(0), target, '"dbo"."typed"')
+    sinks.execute(spark, target, 'ALTER TABLE "dbo"."typed" ADD CONSTRAINT "small" CHECK ("n" < 10)')
+    quarantine = fresh_dir(spark, "t-refused")
+    sinks.load_text_batches(conformed, target, '"dbo"."typed"', quarantine, ["n"])
+    assert sorted(r.n for r in sinks.read_table(spark, target, '"dbo"."typed"').collect()) == [1, 2, 5, 6]
+    (refused,) = spark.read.parquet(quarantine).collect()
+    assert (refused.batch_id, refused.n_rows) == ("b", 2) and "small" in refused.reject_reason
+
+
 def test_resume_until_done_goes_on_while_tables_get_loaded(spark, sf0001):
     nation = spark.read.parquet(f"{sf0001}/nation.parquet")
     keys = [("tpch", f"t{i}") for i in range(3)]
