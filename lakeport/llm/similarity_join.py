@@ -129,12 +129,13 @@ def matches(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> Iterator[
             yield i, j
 
 
-def compare_groups(a: tuple[list, list], b: tuple[list, list], percent: int) -> list[tuple[int, int]]:
-    """Links between the texts of two groups, as few as join what belongs together.
+def compare_groups(a: tuple[list, list, list], b: tuple[list, list, list], percent: int) -> tuple[list[tuple[int, int]], dict[int, int]]:
+    """Links between the texts of two groups, as few as join what belongs together, and how many texts each has in the other group.
 
-    A group is a list of set fingerprints and one of sorted token arrays.  What
-    is linked within either group, which is compared with itself elsewhere,
-    needs one link to the other group only.
+    A group is a list of set fingerprints, one of the number of texts with each
+    set, and one of sorted token arrays.  All links are counted, but what is
+    linked within either group, which is compared with itself elsewhere, needs
+    one link to the other group only.
     """
     root = {name: name for name in [*a[0], *b[0]]}
 
@@ -143,18 +144,24 @@ def compare_groups(a: tuple[list, list], b: tuple[list, list], percent: int) ->
             root[x] = x = root[root[x]]
         return x
 
-    if a[0] != b[0]:
+    same = a[0] == b[0]
+    if not same:
         for group in (a, b):
             if len(group[0]) > 1:
-                for i, j in matches(group[1], group[1], percent):
+                for i, j in matches(group[2], group[2], percent):
                     root[find(group[0][i])] = find(group[0][j])
-    links = []
-    for i, j in matches(a[1], b[1], percent):
+    links, counts = [], dict.fromkeys(root, 0)
+    for i, j in matches(a[2], b[2], percent):
+        if same and i == j:
+            continue
+        counts[a[0][i]] += b[1][j]
+        if not same:
+            counts[b[0][j]] += a[1][i]
         x, y = find(a[0][i]), find(b[0][j])
         if x != y:
             root[x] = y
             links.append((a[0][i], b[0][j]))
-    return links
+    return links, {name: n for name, n in counts.items() if n}
 
 
 def similar_texts(df: DataFrame, key: str, text: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
@@ -174,16 +181,16 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", k: int = 5, perce
     rows = spark.read.parquet(f"{path}/sets")
 
     # One row for each distinct set, in groups of a bounded number of tokens.
-    distinct = rows.where("n > 0").groupBy("set").agg(F.min("__row").alias("row"), F.first("n").alias("n"), F.first("least").alias("least"))
+    distinct = rows.where("n > 0").groupBy("set").agg(F.min("__row").alias("row"), F.first("n").alias("n"), F.first("least").alias("least"), F.count("*").alias("copies"))
     large = distinct.groupBy("least").agg(F.sum("n").alias("all")).where(F.col("all") > GROUP_TOKENS)
     part = F.coalesce(F.pmod(F.xxhash64("set"), F.ceil(F.col("all") / GROUP_TOKENS)), F.lit(0))
-    distinct.join(large, "least", "left").select("set", "row", "n", F.xxhash64("least", part).alias("group")).write.parquet(f"{path}/groups")
+    distinct.join(large, "least", "left").select("set", "row", "n", "copies", F.xxhash64("least", part).alias("group")).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
     # The matrix of tokens and groups, and the groups that it brings together.
     chosen = rows.select(F.col("__row").alias("row"), "set", "tokens").join(groups, ["row", "set"])
     need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100))
-    tokens = chosen.select(F.explode("tokens").alias("token"), "group", "n", need.alias("need")).repartition("token")
+    tokens = chosen.select(F.explode("tokens").alias("token"), "group", "n", need.alias("need"))
     matrix = tokens.groupBy("token", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("need").alias("need"))
     a, b = matrix.alias("a"), matrix.alias("b")
     near = (F.col("a.low") * percent <= F.col("b.high") * 100) & (F.col("b.low") * percent <= F.col("a.high") * 100)
@@ -195,31 +202,39 @@ def similar_texts(df: DataFrame, key: str, text: str = "text", k: int = 5, perce
 
     # The whole sets of the groups in question, made again from the texts.
     asked = pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
-    wanted = groups.join(asked, "group").select(F.col("row").alias("__row"), "set", "group")
+    wanted = groups.join(asked, "group").select(F.col("row").alias("__row"), "set", "copies", "group")
     texts = source.select("__row", "__text").join(wanted, "__row")
-    whole = map_text(texts, "__text", lambda column: [[s.view(np.int64) for s in shingle_sets(column, k)]], [T.StructField("tokens", T.ArrayType(T.LongType()))], ["set", "group"])
-    whole.groupBy("group").agg(F.collect_list(F.struct("set", "tokens")).alias("texts")).write.parquet(f"{path}/opened")
+    whole = map_text(texts, "__text", lambda column: [[s.view(np.int64) for s in shingle_sets(column, k)]], [T.StructField("tokens", T.ArrayType(T.LongType()))], ["set", "copies", "group"])
+    whole.groupBy("group").agg(F.collect_list(F.struct("set", "copies", "tokens")).alias("texts")).write.parquet(f"{path}/opened")
     opened = spark.read.parquet(f"{path}/opened")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def group(column: pa.Array, i: int) -> tuple[list, list]:
+        def group(column: pa.Array, i: int) -> tuple[list, list, list]:
             rows = column[i].values
             sets = rows.field("set").to_pylist()
             lists = rows.field("tokens")
-            return sets, [lists[j].values.to_numpy().view(np.uint64) for j in range(len(sets))]
+            return sets, rows.field("copies").to_pylist(), [lists[j].values.to_numpy().view(np.uint64) for j in range(len(sets))]
 
         for batch in batches:
-            links = [x for i in range(len(batch)) for x in compare_groups(group(batch.column(0), i), group(batch.column(1), i), percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in links], pa.int64()) for j in (0, 1)], names=["u", "v"])
+            out = []  # links, and in rows without a second set how many links the first one has
+            for i in range(len(batch)):
+                links, counts = compare_groups(group(batch.column(0), i), group(batch.column(1), i), percent)
+                out += [(u, v, 0) for u, v in links] + [(u, None, n) for u, n in counts.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in out], pa.int64()) for j in range(3)], names=["u", "v", "links"])
 
     sides = pairs.join(opened.select(F.col("group").alias("a"), F.col("texts").alias("left")), "a").join(opened.select(F.col("group").alias("b"), F.col("texts").alias("right")), "b")
-    classes = connected_components(sides.select("left", "right").mapInArrow(compare, "u long, v long"))
-    joined = rows.select("__id", "__row", "n", "set").join(classes.withColumnRenamed("node", "set"), "set", "left")
-    return joined.select(F.col("__id").alias(key), F.col("__row").alias("row_key"), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "set")).alias("class"))
+    sides.select("left", "right").mapInArrow(compare, "u long, v long, links long").write.parquet(f"{path}/links")
+    found = spark.read.parquet(f"{path}/links")
+    classes = connected_components(found.where("v is not null").select("u", "v"))
+    links = found.where("v is null").groupBy(F.col("u").alias("set")).agg(F.sum("links").alias("links"))
+    sets = groups.select("set", "copies").join(links, "set", "left").join(classes.withColumnRenamed("node", "set"), "set", "left")
+    joined = rows.select("__id", "__row", "n", "set").join(sets, "set", "left")
+    n_links = F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0))
+    return joined.select(F.col("__id").alias(key), F.col("__row").alias("row_key"), F.col("n").alias("n_shingles"), n_links.alias("n_links"), F.when(F.col("n") > 0, F.coalesce("component", "set")).alias("class"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of four-word shingles and the smallest id it is linked to at a similarity of 0.85."""
     found = similar_texts(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", k=4, percent=85)
     first = found.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("first"))
-    return found.join(first, "class", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    return found.join(first, "class", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"), "n_links")

@@ -152,7 +152,8 @@ def test_similar_texts(table, docs, k, percent):
     for i, text in docs:
         w = words(PLAIN, text)
         sets[i] = {tuple(w[j : j + k]) for j in range(max(1, len(w) - k + 1))} if w else set()
-    root = {i: i for i in sets}
+    root, rows_of = {i: i for i in sets}, Counter(i for i, _ in docs)
+    n_links = Counter({i: n - 1 for i, n in rows_of.items() if sets[i]})
 
     def find(i):
         while root[i] != i:
@@ -162,13 +163,15 @@ def test_similar_texts(table, docs, k, percent):
     for i, x in sets.items():
         for j, y in sets.items():
             if j < i and 100 * len(x & y) >= percent * len(x | y) > 0:
+                n_links[i] += rows_of[j]
+                n_links[j] += rows_of[i]
                 a, b = find(i), find(j)
                 root[max(a, b)] = min(a, b)
     rows = similarity_join.similar_texts(table, "doc_id", k=k, percent=percent).collect()
     first = {}
     for r in sorted(rows, key=lambda r: r.doc_id):
         first.setdefault(r["class"], r.doc_id)
-        assert r.n_shingles == len(sets[r.doc_id])
+        assert (r.n_shingles, r.n_links) == (len(sets[r.doc_id]), n_links[r.doc_id])
         assert (r.doc_id if r["class"] is None else first[r["class"]]) == find(r.doc_id)
 
 
