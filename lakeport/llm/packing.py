@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakeport.llm.token_counts import count_tokens, model_path
+from lakeport.llm.token_counts import load, model_path
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 
@@ -108,6 +108,68 @@ def pack(df: DataFrame, key: str, tokens: str, lengths: tuple[int, ...] = SEQUEN
     return source.mapInArrow(run, schema)
 
 
+def pack_texts(df: DataFrame, key: str, path: str, text: str = "text", lengths: tuple[int, ...] = SEQUENCE_LENGTHS, cost: Callable[[int], float] = sequence_cost, most_tokens: int = 1 << 24) -> DataFrame:
+    """The training sequences themselves: one row each, with the token ids of the model at `path`.
+
+    `sequence` and `sequence_length`: number and final length; `tokens`: the
+    ids, without begin, end or padding.  The pieces in it are told by three
+    lists of equal size: `key` (as in df), `start` (the piece's first token in
+    its text) and `n_tokens`.  Joined in this order, a text's pieces are its
+    tokens.  A text without tokens (empty or null) has a row of its own without
+    a sequence.  Repeated rows and keys are packed each.
+
+    Each text is encoded once.  A task packs its texts when they have
+    `most_tokens` tokens together and then begins new sequences, which bounds
+    its memory to a few hundred megabytes; a single longer text is held whole.
+    """
+    source = df.select(df[f"`{key}`"], df[f"`{text}`"].cast("string").alias("__text"))
+    kind, number = source.schema.fields[0].dataType, T.LongType()
+    schema = T.StructType([
+        T.StructField("sequence", number), T.StructField("sequence_length", number), T.StructField(key, T.ArrayType(kind)),
+        T.StructField("start", T.ArrayType(number)), T.StructField("n_tokens", T.ArrayType(number)), T.StructField("tokens", T.ArrayType(T.IntegerType())),
+    ])
+    arrow, longest = to_arrow_schema(schema), max(lengths)
+
+    def packed(keys: list, texts: list[np.ndarray], sequence: int) -> Iterator[pa.RecordBatch]:
+        n = np.array([len(x) for x in texts], np.int64)
+        many = -(-n // longest)
+        row = np.repeat(np.arange(len(n)), many)
+        start = (np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)) * longest
+        size = np.minimum(n[row] - start, longest)
+        order = np.argsort(-size, kind="stable")
+        bins, places, final = best_fit(size[order], lengths, cost)
+        order = order[np.lexsort((places, bins))]
+        first = np.concatenate([[0], np.cumsum(np.bincount(bins, minlength=len(final)))])
+        for a in range(0, len(final), 256):
+            b = min(a + 256, len(final))
+            some, ends = order[first[a] : first[b]], first[a : b + 1] - first[a]
+            ids = np.concatenate([texts[row[i]][start[i] : start[i] + size[i]] for i in some])
+            pieces = [pa.array([keys[row[i]] for i in some], arrow.field(2).type.value_type), pa.array(start[some]), pa.array(size[some])]
+            offsets = pa.array(ends, pa.int32())
+            cut = pa.array(np.concatenate([[0], np.cumsum(size[some])])[ends], pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, x) for x in pieces]
+            yield pa.RecordBatch.from_arrays([x.cast(f.type) for x, f in zip([pa.array(np.arange(a, b) + sequence), pa.array(final[a:b]), *lists, pa.ListArray.from_arrays(cut, pa.array(ids))], arrow, strict=True)], schema=arrow)
+        for i in np.flatnonzero(n == 0).tolist():
+            yield pa.RecordBatch.from_pylist([{key: [keys[i]], "start": [0], "n_tokens": [0], "tokens": []}], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, _ = load(path)
+        keys, texts, held, sequence = [], [], 0, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for name, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                texts.append(np.array(model.encode(words.as_py() or ""), np.int32))
+                keys.append(name)
+                held += len(texts[-1])
+                if held >= most_tokens:
+                    yield from packed(keys, texts, sequence)
+                    sequence += sum(map(len, texts)) + 1  # more than were made
+                    keys, texts, held = [], [], 0
+        if keys:
+            yield from packed(keys, texts, sequence)
+
+    return source.mapInArrow(run, schema)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences made of all documents, by their tokens."""
-    return pack(count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), model_path(), keep=["doc_id"]), "doc_id", "n_tokens")
+    """Training sequences made of all documents."""
+    return pack_texts(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", model_path())

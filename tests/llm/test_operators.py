@@ -328,3 +328,24 @@ REAL_WORDINGS = {
 def test_real_licence_wordings(spark):
     df = spark.createDataFrame([(t,) for t in REAL_WORDINGS], "text string")
     assert {r.text: ",".join(r.labels) for r in licenses.scan_licenses(df).collect()} == REAL_WORDINGS
+
+
+@pytest.mark.parametrize("most_tokens", [1 << 24, 3000])
+def test_packed_sequences_hold_whole_texts(table, docs, most_tokens):
+    model = token_counts.load(token_counts.model_path())[0]
+    rows = packing.pack_texts(table, "doc_id", token_counts.model_path(), lengths=(64, 256), most_tokens=most_tokens).collect()
+    found, numbers = defaultdict(list), [r.sequence for r in rows if r.sequence is not None]
+    assert len(set(numbers)) == len(numbers)
+    for r in rows:
+        assert sum(r.n_tokens) == len(r.tokens) <= (r.sequence_length or 0)
+        assert r.sequence is None or r.sequence_length == min(x for x in (64, 256) if x >= len(r.tokens))
+        at = 0
+        for name, start, n in zip(r.doc_id, r.start, r.n_tokens, strict=True):
+            found[name].append((start, r.tokens[at : at + n]))
+            at += n
+    repeated = {i for i, n in Counter(i for i, _ in docs).items() if n > 1}
+    for i, text in docs:
+        pieces = sorted(found[i])
+        if i in repeated:
+            pieces = pieces[::2]
+        assert [x for _, ids in pieces for x in ids] == model.encode(text or "")
