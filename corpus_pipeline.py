@@ -58,8 +58,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's tokens in training sequences of up to 4096 tokens."""
-    return packing.pack(token_counts.count_tokens(docs, token_counts.model_path(), keep=["doc_id"]), "doc_id", "n_tokens")
+    """Training sequences of up to 4096 token ids, with the documents in them."""
+    return packing.pack_texts(docs, "doc_id", token_counts.model_path())
 
 
 STAGES = [
