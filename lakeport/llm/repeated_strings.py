@@ -11,6 +11,10 @@ suffix shares with the one before it, and the rest.  The runs of one hash range
 are then merged by a loser tree that knows how much each run's head shares with
 the last winner, so prefixes once found equal are never compared again.  Suffixes
 of one anchor come out side by side, and their strings are told apart there.
+
+A passage that very many texts share has anchors with more suffixes than one
+task can hold.  These are left out of the merge.  Spark finds the earliest of
+equal stretches around such an anchor, and then of equal strings in what is left.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from lakeport.session import fresh_dir
 GRAM = 24
 RUN_ROWS = 50_000
 PART_ROWS = 100_000
+#: Anchors that occur more often than this are left to Spark's aggregation, the most frequent ones first.
+CROWD = 20_000
+MOST_CROWDS = 1 << 20
 
 
 def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,11 +61,13 @@ def anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     return place[first], hashes[place[first]], inside[first], inside[np.append(first[1:], len(place)) - 1]
 
 
-def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
+def repeated_anchors(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """`text_hash` and `anchor` for every anchor that occurs more than once in different texts or in one.
 
     Anchors that a task meets twice are settled there; of the others it hands on
-    one row each, so a frequent one brings at most a row for each task.
+    one row each, so a frequent one brings at most a row for each task.  `total`
+    is how often an anchor occurs, on at least one row of each anchor that
+    occurs more than `crowd` times; texts met by several tasks count in each.
     """
     small_batches(texts)
 
@@ -82,14 +91,55 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
         known[:-1] |= again[1:]
         # Settled rows get a key of their own; each anchor also has one row under its own hash.
         one = ~again
+        times = np.diff(np.append(np.flatnonzero(one), len(h)))
         key = np.concatenate([h[one], mix(h[known] ^ owner[known].view(np.uint64))])
-        out = [key.view(np.int64), np.concatenate([h[one], h[known]]).view(np.int64), np.concatenate([owner[one], owner[known]]), np.concatenate([np.zeros(one.sum(), bool), np.ones(known.sum(), bool)])]
+        out = [key.view(np.int64), np.concatenate([h[one], h[known]]).view(np.int64), np.concatenate([owner[one], owner[known]]), np.concatenate([times, np.zeros(known.sum(), np.int64)])]
         for i in range(0, len(key), 50_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 50_000]) for x in out], names=["key", "anchor", "text_hash", "settled"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 50_000]) for x in out], names=["key", "anchor", "text_hash", "times"])
+
+    rows = texts.mapInArrow(emit, "key long, anchor long, text_hash long, times long")
+    rows = rows.withColumns({"n": F.expr("count(*) over (partition by key)"), "total": F.expr("sum(times) over (partition by key)")})
+    return rows.where(f"times = 0 or n > 1 or total > {crowd}").select("text_hash", "anchor", "total")
+
+
+def later(rows: DataFrame) -> DataFrame:
+    """The rows whose `hash` an earlier one has too; `id`, `text_hash` and `start` say what is earlier."""
+    place = F.struct("id", "text_hash", "start")
+    least = rows.groupBy("hash").agg(F.min(place).alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return rows.join(least, "hash").where(place != F.col("least"))
+
+
+def crowded_repeats(stretches: DataFrame, length: int) -> DataFrame:
+    """`text_hash` and `starts` of the repeated strings in stretches of any number.
 
-    rows = texts.mapInArrow(emit, "key long, anchor long, text_hash long, settled boolean")
-    many = F.expr("count(*) over (partition by key)")
-    return rows.withColumn("n", many).where("settled or n > 1").select("text_hash", "anchor")
+    A stretch has a `hash`, its place (`id`, `text_hash`, `start`) and its
+    `bytes`.  All but the first of equal ones are repeated whole; of the first
+    ones every string is compared.  Both steps aggregate before they shuffle.
+    """
+    first = stretches.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "start", "bytes")).alias("least")).select("least.*")
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, data, at in blocks(batch.column(3), 1 << 17):
+                many = np.diff(at) - length + 1
+                row = np.repeat(np.arange(end - begin), many)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+                place = at[row] + offset
+                ids, names, starts = (batch.column(i).to_numpy()[begin + row] for i in range(3))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (span_hashes(data, place, place + length).view(np.int64), ids, names, starts + offset)], names=["hash", "id", "text_hash", "start"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, start, until = (batch.column(i).to_numpy() for i in range(3))
+            order = np.argsort(names, kind="stable")
+            cut = np.flatnonzero(np.append(True, names[order][1:] != names[order][:-1]))[: len(order)]
+            lists = np.split(np.stack([start[order], until[order]], axis=1).astype(np.int32), cut[1:]) if len(order) else []
+            yield pa.RecordBatch.from_arrays([pa.array(names[order][cut]), pa.array([x.tobytes() for x in lists], pa.binary())], names=["text_hash", "starts"])
+
+    whole = later(stretches.select("hash", "id", "text_hash", "start", (F.length("bytes") - length + 1).alias("many")))
+    single = later(first.mapInArrow(strings, "hash long, id long, text_hash long, start long"))
+    found = whole.selectExpr("text_hash", "start", "start + many as until").unionAll(single.selectExpr("text_hash", "start", "start + 1 as until"))
+    return found.mapInArrow(pairs, "text_hash long, starts binary")
 
 
 def front_coded(rows: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -188,7 +238,7 @@ def repeated_starts(keys: np.ndarray, texts: np.ndarray, sizes: np.ndarray, left
     return np.stack([row[at[first]], start[at[first]], start[at[last]] + 1], axis=1)
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, crowd: int = CROWD) -> DataFrame:
     """Each text without the bytes of strings of `length` bytes that begin earlier too.
 
     Earlier is a smaller key or, in one text, an earlier byte; rows without a
@@ -197,15 +247,21 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     order of their own.  Returned are the key, `n_bytes`, `n_removed`, `n_spans`
     (runs of removed bytes) and `kept`, the remaining bytes, which may cut
     characters.  Null is an empty text; strings never reach into the next one.
+    `crowd` changes only how the work is shared out: anchors that occur more
+    often are not merged in one task.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "repeats")
     body = F.coalesce(df[f"`{text}`"].cast("string"), F.lit(""))
     rows = df.select(df[f"`{key}`"].alias("key"), F.coalesce(df[f"`{key}`"].cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
-    repeated_anchors(rows.select("text_hash", "text"), length).groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")).write.parquet(f"{path}/anchors")
+    crowded = F.collect_set(F.when(F.col("total") > crowd, F.struct("total", "anchor")))
+    repeated_anchors(rows.select("text_hash", "text"), length, crowd).groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors"), crowded.alias("crowded")).write.parquet(f"{path}/anchors")
     found = spark.read.parquet(f"{path}/anchors")
+    # At most MOST_CROWDS numbers come to the driver; every anchor beyond them holds less than a millionth of all.
+    most = found.select(F.explode("crowded").alias("c")).select("c.*").distinct().orderBy(F.desc("total"), "anchor").limit(MOST_CROWDS)
+    crowds = np.array([r.anchor for r in most.collect()], np.int64).view(np.uint64)
     earliest = rows.groupBy("text_hash").agg(F.min("id").alias("id"))
-    asked = rows.join(found.join(earliest, "text_hash"), ["text_hash", "id"]).select("id", "text_hash", "anchors", "text")
+    asked = rows.join(found.drop("crowded").join(earliest, "text_hash"), ["text_hash", "id"]).select("id", "text_hash", "anchors", "text")
     parts = max(1, -(-(found.agg(F.sum(F.size("anchors"))).first()[0] or 0) // PART_ROWS))
     right, before = length, length - GRAM
     # Two measures end a row, and each row has the number of bytes it shares; both are as wide as they must be.
@@ -214,6 +270,32 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     width = 8 + right + before + tail
     share = np.dtype(np.uint8 if width < 256 else np.uint16 if width < 65536 else np.uint32)
 
+    def suffixes(batches: Iterator[pa.RecordBatch], crowded: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """Repeated anchors, crowded or not: bytes, place, hash, first and last start, and the owner's id, hash and start."""
+        for batch in batches:
+            ids, names, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+            for first, _, data, at in blocks(batch.column(3)):
+                place, h, low, high = anchors(data, at, length)
+                doc = np.searchsorted(at, place, "right") - 1
+                wanted = np.isin(h, crowds)
+                if not crowded:
+                    edges = (np.searchsorted(doc, np.arange(len(at) - 1), side) for side in ("left", "right"))
+                    listed = [np.isin(h[a:b], lists[first + i].values.to_numpy().view(np.uint64)) for i, (a, b) in enumerate(zip(*edges, strict=True))]
+                    wanted = np.concatenate([np.zeros(0, bool), *listed]) & ~wanted
+                some = np.flatnonzero(wanted)
+                if len(some):
+                    doc = doc[some]
+                    yield data, place[some], h[some], low[some], high[some], np.stack([ids[first + doc], names[first + doc], low[some] - at[doc]], axis=1)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, _, _, low, high, own in suffixes(batches, True):
+            end = high + length
+            hashes = span_hashes(data, low, end).view(np.int64)
+            for i in range(0, len(low), 10_000):
+                some = slice(i, i + 10_000)
+                parts = pa.array([data[a:b].tobytes() for a, b in zip(low[some], end[some], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[some]), *(pa.array(x) for x in own[some].T), parts], names=["hash", "id", "text_hash", "start", "bytes"])
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, owners, n = [], [], 0
 
@@ -227,30 +309,21 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             out = [(int(part[a]), *front_coded(table[a:b]), own[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)]
             return pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1].astype(share).tobytes() for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary()), pa.array([x[3].tobytes() for x in out], pa.binary())], names=["part", "shared", "rest", "owners"])
 
-        for batch in batches:
-            ids, names, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
-            for first, _, data, at in blocks(batch.column(3)):
-                place, h, low, high = anchors(data, at, length)
-                doc = np.searchsorted(at, place, "right") - 1
-                wanted = [np.isin(h[a:b], lists[first + i].values.to_numpy().view(np.uint64)) for i, (a, b) in enumerate(zip(*(np.searchsorted(doc, np.arange(len(at) - 1), side) for side in ("left", "right")), strict=True))]
-                some = np.flatnonzero(np.concatenate(wanted)) if wanted else []
-                if not len(some):
-                    continue
-                place, h, low, high, doc = place[some], h[some], low[some], high[some], doc[some]
-                table = np.zeros((len(some), width), np.uint8)
-                # Anchors have small hashes, so these are spread again for ranges of equal size.
-                table[:, :8] = mix(h).astype(">u8").view(np.uint8).reshape(-1, 8)
-                padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(right, np.uint8)])
-                ahead, back = (high + length - place)[:, None], (place - low)[:, None]
-                table[:, 8 : 8 + right] = np.where(np.arange(right) < ahead, padded[before + place[:, None] + np.arange(right)], 0)
-                table[:, 8 + right : -tail] = np.where(np.arange(before) < back, padded[before + place[:, None] - 1 - np.arange(before)], 0)
-                table[:, -tail:] = np.concatenate([ahead, back], axis=1).astype(measure).view(np.uint8)
-                held.append(table)
-                owners.append(np.stack([ids[first + doc], names[first + doc], low - at[doc]], axis=1))
-                n += len(some)
-                if n >= RUN_ROWS:
-                    yield flush()
-                    held, owners, n = [], [], 0
+        for data, place, h, low, high, own in suffixes(batches, False):
+            table = np.zeros((len(place), width), np.uint8)
+            # Anchors have small hashes, so these are spread again for ranges of equal size.
+            table[:, :8] = mix(h).astype(">u8").view(np.uint8).reshape(-1, 8)
+            padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(right, np.uint8)])
+            ahead, back = (high + length - place)[:, None], (place - low)[:, None]
+            table[:, 8 : 8 + right] = np.where(np.arange(right) < ahead, padded[before + place[:, None] + np.arange(right)], 0)
+            table[:, 8 + right : -tail] = np.where(np.arange(before) < back, padded[before + place[:, None] - 1 - np.arange(before)], 0)
+            table[:, -tail:] = np.concatenate([ahead, back], axis=1).astype(measure).view(np.uint8)
+            held.append(table)
+            owners.append(own)
+            n += len(place)
+            if n >= RUN_ROWS:
+                yield flush()
+                held, owners, n = [], [], 0
         if held:
             yield flush()
 
@@ -315,7 +388,10 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         return pa.table({"id": starts[cut, 0], "text_hash": starts[cut, 1], "starts": pa.array([x.tobytes() for x in lists], pa.binary())})
 
     coded = asked.mapInArrow(runs, "part int, shared binary, rest binary, owners binary")
-    starts = coded.groupBy("part").applyInArrow(judge, "id long, text_hash long, starts binary")
+    starts = coded.groupBy("part").applyInArrow(judge, "id long, text_hash long, starts binary").select("text_hash", "starts")
+    if len(crowds):
+        asked.mapInArrow(stretches, "hash long, id long, text_hash long, start long, bytes binary").write.parquet(f"{path}/stretches")
+        starts = starts.unionAll(crowded_repeats(spark.read.parquet(f"{path}/stretches"), length))
     marks = starts.groupBy("text_hash").agg(F.collect_list("starts").alias("starts"))
     # Where one id has the same text in several rows, these are numbered; the rest needs no order.
     single = rows.groupBy("text_hash", "id").agg(F.count("*").alias("n")).where("n > 1").isEmpty()

@@ -117,8 +117,8 @@ def test_failing_documents_of_a_poor_host_go(spark):
     assert {r.doc_id for r in judged.where("not kept").collect()} == {700 + i for i in range(100) if i % 10 < 4}
 
 
-@pytest.mark.parametrize("length", [100, 200, 300])
-def test_repeated_strings(table, docs, length):
+@pytest.mark.parametrize(("length", "crowd"), [(100, 20_000), (200, 20_000), (300, 20_000), (100, 1), (100, 5), (200, 30)])
+def test_repeated_strings(table, docs, length, crowd):
     seen, want = set(), Counter()
     for i, text in sorted(docs, key=lambda x: x[0]):
         data = (text or "").encode()
@@ -129,7 +129,7 @@ def test_repeated_strings(table, docs, length):
             seen.add(data[j : j + length])
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         want[i, len(data), int(gone.sum()), int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum()), hashlib.sha256(kept).digest()] += 1
-    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in repeated_strings.remove_repeats(table, length=length).collect())
+    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) for r in repeated_strings.remove_repeats(table, length=length, crowd=crowd).collect())
     assert got == want
 
 
