@@ -13,6 +13,8 @@ A run that was taken over has tables with several attempts, numbered in their
 paths.  Only the highest attempt of a table in a run can publish it.  The process
 that takes a run over writes its attempt's number first, so whatever the
 overtaken process still finishes has no effect.
+
+An ``errored`` row after a ``loaded`` one of the same path takes that load back.
 """
 
 from __future__ import annotations
@@ -112,11 +114,12 @@ class Ledger:
         return self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The rows that count: without ``loaded`` rows of attempts that were overtaken."""
+        """The rows that count: without ``loaded`` rows of attempts that were overtaken or taken back."""
         attempt = attempt_number(F.col("path"))
         newest = F.max(attempt).over(Window.partitionBy("run_id", "schema_name", "table_name"))
-        overtaken = (F.col("state") == "loaded") & (attempt < F.col("newest"))
-        return self.rows().withColumn("newest", newest).where(~overtaken).drop("newest")
+        failed = F.max(F.when(F.col("state") == "errored", F.col("seq"))).over(Window.partitionBy("run_id", "schema_name", "table_name", "path"))
+        void = (F.col("state") == "loaded") & ((attempt < F.col("newest")) | F.coalesce(F.col("failed") > F.col("seq"), F.lit(False)))
+        return self.rows().withColumn("newest", newest).withColumn("failed", failed).where(~void).drop("newest", "failed")
 
     def _seq_start(self) -> int:
         if self._next_seq is None:

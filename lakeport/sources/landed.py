@@ -74,6 +74,13 @@ def read_published(spark: SparkSession, root: str, schema_name: str, table_name:
     return read_loads(spark, visible_loads(ledger, schema_name, table_name), dialect=dialect)
 
 
+def read_together(spark: SparkSession, root: str, tables: list[tuple[str, str]],
+                  dialect: CsvDialect = LOAD_DIALECT) -> list[DataFrame]:
+    """Several landed tables as of one moment, so that tables published together are read together."""
+    ledger = Ledger(spark, root).read()  # its files are listed here, once
+    return [read_loads(spark, visible_loads(ledger, *t), dialect=dialect) for t in tables]
+
+
 def read_full_loads(spark: SparkSession, root: str, schema_name: str, table_name: str,
                     dialect: CsvDialect = LOAD_DIALECT) -> DataFrame:
     """The rows of all published full loads of a table, also of replaced ones whose files are still there."""
