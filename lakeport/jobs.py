@@ -547,7 +547,8 @@ def incremental_all_tables(spark: SparkSession, source: TableSource, history: Da
     """For every catalog table with a stored bookmark, load only its rows past it.
 
     Bookmarks come from ``history`` (a load ledger).  Tables without a known
-    bookmark column or that the source cannot read are reported as errored.
+    bookmark column or that the source cannot read are reported as errored; the
+    ledger under ``root`` has the error's text.
     One row per table: its bookmark before and after, state and rows loaded.
     """
     marks = ledger.bookmark_state(history).where(F.col("bookmark").isNotNull())
@@ -564,7 +565,9 @@ def incremental_all_tables(spark: SparkSession, source: TableSource, history: Da
             continue
         try:
             res = loads.incremental_load(spark, spec, *key, col, since=r["bookmark"])
-        except Exception:
+        except Exception as exc:  # a source that cannot be read is recorded and the others go on
+            book.append([dict(run_id=loads.new_run_id(), schema_name=key[0], table_name=key[1], kind="incremental",
+                              state="errored", error=f"{type(exc).__name__}: {exc}")])
             out.append((*key, r["bookmark"], None, "errored", None))
             continue
         if res is None:

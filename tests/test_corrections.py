@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakeport.jobs import incremental_all_tables
 from lakeport.plans import corrections, loads
-from lakeport.plans.ledger_store import Ledger
+from lakeport.plans.ledger_store import LEDGER_SCHEMA, Ledger
 from lakeport.session import fresh_dir
 from lakeport.sources.landed import read_published, read_together
 from lakeport.sources.tables import TableSource
@@ -82,3 +83,14 @@ def test_tables_are_published_together_or_not_at_all(spark):
         spec.source = TableSource(spark, {unit[0]: rows, unit[1]: rows.where(fails) if bad else rows})
         assert corrections.load_together(spark, spec, unit).succeeded != bad
         assert [df.first().k for df in read_together(spark, spec.root, unit)] == [want, want]
+
+
+def test_a_table_that_cannot_be_read_leaves_its_error_in_the_ledger(spark):
+    at = dt.datetime(2025, 1, 1)
+    row = dict(run_id="r", seq=1, schema_name="dbo", table_name="gone", kind="incremental", state="loaded", run_started_at=at, recorded_at=at, n_rows=1, path="/p", format="csv", bookmark="2025-01-01")
+    history = spark.createDataFrame([tuple(row.get(f.name) for f in LEDGER_SCHEMA)], LEDGER_SCHEMA)
+    catalog = spark.createDataFrame([("dbo", "gone", "BASE TABLE")], "schema_name string, table_name string, table_type string")
+    root = fresh_dir(spark, "t-corrections")
+    done = incremental_all_tables(spark, TableSource(spark, {}), history, catalog, root, {("dbo", "gone"): "at"})
+    assert [r.state for r in done.collect()] == ["errored"]
+    assert "gone" in Ledger(spark, root).rows().where("state = 'errored'").first().error
