@@ -6,6 +6,10 @@ its commit log.  Running statistics write each epoch's complete result as a
 snapshot of its own, and readers take the newest one; nothing is overwritten.  Jobs run
 with ``availableNow`` triggers: they consume what has arrived and stop, which
 suits scheduled runs; the same queries run continuously with another trigger.
+
+A micro-batch takes ``max_files_per_trigger`` files or about ``max_bytes_per_trigger``
+bytes.  Each batch of a running statistic costs the same however few rows it has, so
+many small files should share one.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from lakeport.operators import landing as LF
 from lakeport.operators import ledger as L
 
 
-def _reader(spark: SparkSession, schema: T.StructType, source: str, max_files_per_trigger: int | None):
+def _reader(spark: SparkSession, schema: T.StructType, source: str, max_files_per_trigger: int | None,
+            max_bytes_per_trigger: int | None = None):
     """A file stream over ``source``: a directory, or one file of a directory.
 
     A file source watches directories; a single file is watched through its
@@ -33,6 +38,8 @@ def _reader(spark: SparkSession, schema: T.StructType, source: str, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     folder, _, name = source.rstrip("/").rpartition("/")
     if name.endswith(".parquet") and _is_file(spark, schema, source):
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -121,7 +128,7 @@ def _latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ledger_stats_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Keep per-run load statistics current while ledger rows arrive.
 
     The stream keeps one state row per run and table with aggregates that a
@@ -131,7 +138,7 @@ def ledger_stats_stream(spark: SparkSession, source: str, out: str, checkpoint:
     """
     from lakeport.plans.ledger_store import LEDGER_SCHEMA
 
-    reader = _reader(spark, LEDGER_SCHEMA, source, max_files_per_trigger)
+    reader = _reader(spark, LEDGER_SCHEMA, source, max_files_per_trigger, max_bytes_per_trigger)
     per_table = L.per_run_table_state(reader)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from lakeport import jobs
 from lakeport.operators import ledger as L
 from lakeport.session import fresh_dir
 from lakeport.streaming import landing as S
@@ -69,3 +70,22 @@ def test_streams_with_their_own_checkpoints_land_all_rows(spark, sf0001):
         S.land_stream_published(spark, f"{work}/in{i}.parquet", raw.schema, f"{work}/lake", "dbo", "raw_src", f"{work}/cp{i}")
         S.land_stream_published(spark, f"{work}/in{i}.parquet", raw.schema, f"{work}/lake", "dbo", "raw_src", f"{work}/cp{i}")
     assert read_published(spark, f"{work}/lake", "dbo", "raw_src").count() == 170
+
+
+def _many_files(table, path, n):
+    table.repartition(n).write.parquet(path)
+    return path
+
+
+def _batches(spark, out):
+    return spark.read.parquet(out).select("epoch").distinct().count()
+
+
+def test_many_small_ledger_files_share_a_batch(spark, sf0001, monkeypatch):
+    ledger = spark.read.parquet(f"{sf0001}/load_ledger.parquet")
+    folder = fresh_dir(spark, "t-small-files")
+    _many_files(ledger, f"{folder}/load_ledger.parquet", 6)
+    work = fresh_dir(spark, "t-small-files-out")
+    monkeypatch.setattr(jobs, "fresh_dir", lambda *_: work)
+    assert _rows(jobs.stream_ledger_stats_job(spark, folder)) == _rows(L.load_stats(ledger))
+    assert _batches(spark, f"{work}/stats") == 1
