@@ -162,9 +162,9 @@ LISTING_SCHEMA = T.StructType([
 
 
 def landing_watch_stream(spark: SparkSession, source: str, root: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Keep part-file counts and bytes per landed table while the listing streams in."""
-    reader = _reader(spark, LISTING_SCHEMA, source, max_files_per_trigger)
+    reader = _reader(spark, LISTING_SCHEMA, source, max_files_per_trigger, max_bytes_per_trigger)
     counts = LF.landed_part_counts(reader, root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

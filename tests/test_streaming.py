@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeport import jobs
 from lakeport.operators import ledger as L
+from lakeport.operators.landing import landed_part_counts
 from lakeport.session import fresh_dir
 from lakeport.streaming import landing as S
 
@@ -89,3 +90,13 @@ def test_many_small_ledger_files_share_a_batch(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "fresh_dir", lambda *_: work)
     assert _rows(jobs.stream_ledger_stats_job(spark, folder)) == _rows(L.load_stats(ledger))
     assert _batches(spark, f"{work}/stats") == 1
+
+
+def test_many_small_listing_files_share_a_batch(spark, sf0001, monkeypatch):
+    files = spark.read.parquet(f"{sf0001}/landed_files.parquet")
+    folder = fresh_dir(spark, "t-small-listings")
+    _many_files(files, f"{folder}/landed_files.parquet", 6)
+    work = fresh_dir(spark, "t-small-listings-out")
+    monkeypatch.setattr(jobs, "fresh_dir", lambda *_: work)
+    assert _rows(jobs.stream_landing_watch_job(spark, folder)) == _rows(landed_part_counts(files, jobs.LISTED_ROOT))
+    assert _batches(spark, f"{work}/counts") == 1
