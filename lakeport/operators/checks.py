@@ -51,20 +51,20 @@ def _repeated(rows: DataFrame, times: str) -> DataFrame:
     return few.unionByName(dealt).where(F.col(times) > 0).withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(*columns)
 
 
-def _row_counts(source: DataFrame, landed: DataFrame) -> DataFrame:
+def row_counts(source: DataFrame, landed: DataFrame) -> DataFrame:
     """Each distinct row with the number of times the source (``__s``) and the copy (``__c``) hold it."""
     both = source.withColumn("__in", F.lit(1)).unionByName(landed.select(*source.columns).withColumn("__in", F.lit(0)))
     return both.groupBy(*source.columns).agg(F.sum("__in").alias("__s"), F.sum(1 - F.col("__in")).alias("__c"))
 
 
-def common_rows(source: DataFrame, landed: DataFrame) -> DataFrame:
-    """The rows that a landed copy rightly holds: each as often as in both tables."""
-    return _repeated(_row_counts(source, landed).withColumn("__n", F.least("__s", "__c")).drop("__s", "__c"), "__n")
+def common_rows(counts: DataFrame) -> DataFrame:
+    """The rows that a landed copy rightly holds, from its ``row_counts``: each as often as in both tables."""
+    return _repeated(counts.withColumn("__n", F.least("__s", "__c")).drop("__s", "__c"), "__n")
 
 
-def missing_rows(source: DataFrame, landed: DataFrame) -> DataFrame:
-    """The rows that a landed copy lacks: each as often as the source has it more."""
-    return _repeated(_row_counts(source, landed).withColumn("__n", F.col("__s") - F.col("__c")).drop("__s", "__c"), "__n")
+def missing_rows(counts: DataFrame) -> DataFrame:
+    """The rows that a landed copy lacks, from its ``row_counts``: each as often as the source has it more."""
+    return _repeated(counts.withColumn("__n", F.col("__s") - F.col("__c")).drop("__s", "__c"), "__n")
 
 
 def verify_copy(source: DataFrame, landed: DataFrame, table_name: str) -> DataFrame:

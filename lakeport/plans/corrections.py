@@ -70,7 +70,7 @@ def catch_up(spark: SparkSession, spec: LoadSpec, schema_name: str, table_name:
     loads = visible_loads(ledger.read(), schema_name, table_name)
     rows = source.where(window)
     if loads:
-        rows = checks.missing_rows(rows, read_loads(spark, loads, dialect=spec.dialect).where(window))
+        rows = checks.missing_rows(checks.row_counts(rows, read_loads(spark, loads, dialect=spec.dialect).where(window)))
     high = bookmark_text(rows.agg(F.max(column)).first()[0])
     if high is None:
         return None

@@ -115,6 +115,23 @@ def test_a_copy_is_mended_row_by_row(spark, monkeypatch, per_task):
     assert Ledger(spark, spec.root).read().count() == n
 
 
+def test_mending_compares_the_tables_once_before_and_once_after(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    rows = numbers(spark, 0, 50)
+    source = spark.createDataFrame(rows.rdd.mapPartitions(counted), rows.schema)
+    spec = spec_of(spark, source)
+    loads.full_load(spark, replace(spec, source=TableSource(spark, {T: numbers(spark, 10, 60)})), tables=[T])
+    assert loads.repair(spark, spec, *T)
+    assert read.value == 100
+    assert landed(spark, spec) == [(i, "x") for i in range(50)]
+
+
 def test_rows_can_carry_the_time_of_their_load(spark):
     spec = spec_of(spark, numbers(spark, 0, 3), stamp_column="loaded_at")
     loads.full_load(spark, spec, tables=[T])
