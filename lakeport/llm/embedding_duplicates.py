@@ -7,18 +7,18 @@ its codes, so most pairs are settled by the codes alone.  Vectors with a pair in
 doubt meet once more, in full precision.
 
 Which vectors meet at all is decided by the largest coordinates of their codes
-after a fixed rotation: each vector goes into several cells, named after one or
-more of these coordinates and their signs.  Up to `CELL_ROWS` distinct vectors
-share one cell, so all pairs are compared and the result is exact.  Larger tables
-get finer cells, and a pair just at a cosine of 0.95 then meets in one of its
-cells with a probability of about 0.99; the closer the pair, the surer.
+after a fixed rotation: each vector goes into several cells, each named after two
+of these coordinates and their signs.  That depends on the two vectors alone, so
+a pair found in a small table is found in every larger one.  A pair of 64
+dimensions just at a cosine of 0.95 meets in one of its cells with a probability
+of about 0.999; the closer the pair, the surer.  Cells of more than `CELL_ROWS`
+vectors are cut into tiles, and all pairs in a cell are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ from lakeport.llm.components import connected_components
 from lakeport.session import fresh_dir
 
 CELL_ROWS = 8192
+COORDINATES = 2
 #: Cells per vector by the number of coordinates that name a cell.
-COPIES = (1, 4, 10, 16, 24)
+COPIES = (1, 4, 16)
 WINDOW = 8
 BLOCK_ROWS = 256
 ROUNDING = 1e-6  # covers what single precision adds to the bounds
@@ -65,13 +66,9 @@ def rotation(dims: int) -> np.ndarray:
     return ((signs[0][:, None] * hadamard) @ (signs[1][:, None] * hadamard))[:dims]
 
 
-def coordinates_for(vectors: int, dims: int) -> int:
-    """How many coordinates name a cell, so that cells of evenly spread vectors stay small."""
-    size = 1 << (dims - 1).bit_length()
-    for m, copies in enumerate(COPIES):
-        if m == min(len(COPIES) - 1, size) or copies * vectors <= CELL_ROWS * comb(size, m) * 2**m:
-            return m
-    return 0
+def coordinates_for(_vectors: int, dims: int) -> int:
+    """How many coordinates name a cell.  However many vectors there are, their number must not decide which pairs meet."""
+    return min(COORDINATES, dims)
 
 
 def cells(code: np.ndarray, m: int) -> np.ndarray:
@@ -80,6 +77,7 @@ def cells(code: np.ndarray, m: int) -> np.ndarray:
         return np.zeros((len(code), 1), np.int64)
     turned = code.astype(np.float64) @ rotation(code.shape[1])
     window = min(WINDOW, turned.shape[1])
+    m = min(m, window)
     top = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :window]
     value = np.take_along_axis(turned, top, 1)
     names = 2 * top + (value > 0)
@@ -191,7 +189,7 @@ def similar_vectors(df: DataFrame, key: str, vector: str = "embedding", least: f
     coded = rows.where("node is not null").select("node", "v").mapInArrow(encode, CODED)
     coded.groupBy("node").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("dims", "code", "scale", "error")]).write.parquet(f"{path}/codes")
     codes = spark.read.parquet(f"{path}/codes")
-    size = codes.agg(F.count("*"), F.min("dims")).first()
+    size = codes.agg(F.count("*"), F.max("dims")).first()
     m = coordinates_for(size[0], size[1] or 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,6 +64,21 @@ def test_many_cells_find_nearly_all_links(spark, rows, monkeypatch):
         assert sum(g[1] for g in got) >= 0.95 * sum(w[1] for w in want)
 
 
+def test_other_rows_do_not_decide_which_vectors_meet(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    one = rng.normal(size=(300, 64))
+    aside = rng.normal(size=(300, 64))
+    aside -= (aside * one).sum(1, keepdims=True) / (one**2).sum(1, keepdims=True) * one
+    two = one + aside * 0.32 * np.linalg.norm(one, axis=1, keepdims=True) / np.linalg.norm(aside, axis=1, keepdims=True)  # cosine 0.952
+    pairs = [(i, v.tolist(), "x", 1) for i, v in enumerate([*one, *two])]
+    more = [(1000 + i, v.tolist(), "x", 1) for i, v in enumerate(rng.normal(size=(1500, 64)))]
+    monkeypatch.setattr(E, "CELL_ROWS", 700)
+    few, many = ({r.id: r.n_links for r in E.similar_vectors(spark.createDataFrame(rows, SCHEMA), "id", "v").collect()} for rows in (pairs, pairs + more))
+    assert few == {i: many[i] for i in few}
+    assert len({E.coordinates_for(n, 64) for n in (1, 10**4, 10**6, 10**9)}) == 1
+    assert sum(few.values()) >= 0.99 * 600
+
+
 def test_empty_table(spark):
     assert E.similar_vectors(spark.createDataFrame([], SCHEMA), "id", "v").count() == 0
 
