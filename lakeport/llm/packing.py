@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lakeport.llm.token_counts import load, model_path
+from lakeport.llm.token_counts import TokenTable, model_path, text_tokens
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 
@@ -118,7 +118,7 @@ def pack_texts(df: DataFrame, key: str, path: str, text: str = "text", lengths:
     tokens.  A text without tokens (empty or null) has a row of its own without
     a sequence.  Repeated rows and keys are packed each.
 
-    Each text is encoded once.  A task packs its texts when they have
+    Each text is encoded once, and a word that a task has met before is looked up.  A task packs its texts when they have
     `most_tokens` tokens together and then begins new sequences, which bounds
     its memory to a few hundred megabytes; a single longer text is held whole.
     """
@@ -153,11 +153,11 @@ def pack_texts(df: DataFrame, key: str, path: str, text: str = "text", lengths:
             yield pa.RecordBatch.from_pylist([{key: [keys[i]], "start": [0], "n_tokens": [0], "tokens": []}], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, _ = load(path)
+        table = TokenTable()
         keys, texts, held, sequence = [], [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for name, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                texts.append(np.array(model.encode(words.as_py() or ""), np.int32))
+            for name, ids in zip(batch.column(0).to_pylist(), text_tokens(batch.column(1), path, table), strict=True):
+                texts.append(ids)
                 keys.append(name)
                 held += len(texts[-1])
                 if held >= most_tokens:

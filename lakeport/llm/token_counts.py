@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +87,70 @@ def pre_tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         yield first, end, data, start, stop, span_hashes(data, start, stop), np.searchsorted(start, at)
 
 
-def encode_lengths(model, texts: list[str]) -> np.ndarray:
-    """Tokens of pre-tokens, which begin with a space or a line break."""
+def encode_pre_tokens(model, texts: list[str]) -> list[list[int]]:
+    """Token ids of pre-tokens, which begin with a space or a line break."""
     # The model puts a space before what it gets: it stands for the first one here, and is one token before a break.
     found = model.encode([x[1:] if x[0] == " " else x for x in texts], num_threads=1)
-    return np.array([1 if x == " " else len(ids) - (x[0] == "\n") for x, ids in zip(texts, found, strict=True)], np.int32)
+    space = model.encode("\n")[:1]
+    return [space if x == " " else ids[x[0] == "\n":] for x, ids in zip(texts, found, strict=True)]
+
+
+def encode_lengths(model, texts: list[str]) -> np.ndarray:
+    """How many tokens each pre-token has."""
+    return np.array([len(ids) for ids in encode_pre_tokens(model, texts)], np.int32)
+
+
+class TokenTable:
+    """Token ids by pre-token hash; of two in one slot the later stays, and a table of more than `most` ids begins anew."""
+
+    def __init__(self, bits: int = 20, most: int = 1 << 24):
+        self.mask, self.most = np.uint64((1 << bits) - 1), most
+        self.keys = np.zeros(1 << bits, np.uint64)
+        self.places = np.zeros((1 << bits, 2), np.int64)  # first id and number of ids
+        self.ids, self.used = np.zeros(0, np.int32), 0
+
+    def look(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key's ids are, and whether it is here.  Places hold until the next look."""
+        if self.used > self.most:
+            self.keys[:] = 0
+            self.ids, self.used = np.zeros(0, np.int32), 0
+        at = keys & self.mask
+        return self.places[at], self.keys[at] == keys
+
+    def put(self, keys: np.ndarray, found: list[list[int]]) -> np.ndarray:
+        """Add ids; returns where they are."""
+        many = np.array([len(x) for x in found], np.int64)
+        end = self.used + int(many.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * end - self.used, np.int32)])
+        self.ids[self.used : end] = np.fromiter(chain.from_iterable(found), np.int32, end - self.used)
+        places = np.stack([self.used + np.cumsum(many) - many, many], axis=1)
+        at = keys & self.mask
+        self.keys[at], self.places[at], self.used = keys, places, end
+        return places
+
+
+def text_tokens(column: pa.Array, path: str, table: TokenTable) -> Iterator[np.ndarray]:
+    """The token ids of each text, as the model at `path` gives them for the whole text.
+
+    Where pre-tokens can be encoded apart, the model sees only those that
+    `table` doesn't hold yet.
+    """
+    model, apart = load(path)
+    if not apart:
+        yield from (np.array(model.encode(x.as_py() or ""), np.int32) for x in column)
+        return
+    empty = pc.fill_null(pc.equal(pc.binary_length(column), 0), True).to_numpy(zero_copy_only=False)
+    for first, end, data, start, stop, hashes, rows in pre_tokens(column):
+        places, here = table.look(hashes)
+        rest = np.flatnonzero(~here)
+        if len(rest):
+            keys, at, back = np.unique(hashes[rest], return_index=True, return_inverse=True)
+            places[rest] = table.put(keys, encode_pre_tokens(model, [data[start[i] : stop[i]].tobytes().decode() for i in rest[at]]))[back]
+        ends = np.concatenate([[0], np.cumsum(places[:, 1])])
+        ids = table.ids[np.repeat(places[:, 0] - ends[:-1], places[:, 1]) + np.arange(ends[-1])]
+        cut = ends[rows]
+        yield from (ids[:0] if none else ids[a:b] for none, a, b in zip(empty[first:end], cut[:-1], cut[1:], strict=True))
 
 
 def frequent_pre_tokens(df: DataFrame, text: str, size: int, per_task: int = 1 << 14) -> list[str]:

@@ -9,6 +9,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeport.llm import decontamination, licenses, packing, pseudonyms, quality, repeated_strings, similarity_join, token_counts, toxicity, url_models
@@ -349,3 +350,21 @@ def test_packed_sequences_hold_whole_texts(table, docs, most_tokens):
         if i in repeated:
             pieces = pieces[::2]
         assert [x for _, ids in pieces for x in ids] == model.encode(text or "")
+
+
+def test_packing_encodes_each_word_once(monkeypatch):
+    asked = []
+    encode = token_counts.encode_pre_tokens
+    monkeypatch.setattr(token_counts, "encode_pre_tokens", lambda model, texts: asked.extend(texts) or encode(model, texts))
+    path, known = token_counts.model_path(), token_counts.TokenTable(most=50)
+    model = token_counts.load(path)[0]
+    texts = ["some words", "words  some\nwords", "", None, " ", *ODD]
+    for _ in range(2):
+        found = list(token_counts.text_tokens(pa.array(texts, pa.string()), path, known))
+        assert [x.tolist() for x in found] == [model.encode(x or "") for x in texts]
+    assert known.used > known.most  # so it begins anew
+    asked.clear()
+    known = token_counts.TokenTable()
+    for _ in range(2):
+        list(token_counts.text_tokens(pa.array(texts, pa.string()), path, known))
+    assert len(asked) == len(set(asked))
