@@ -102,6 +102,38 @@ def repeated_anchors(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     return rows.where(f"times = 0 or n > 1 or total > {crowd}").select("text_hash", "anchor", "total")
 
 
+def crowded_stretches(texts: DataFrame, crowds: np.ndarray, length: int) -> DataFrame:
+    """The stretches around the anchors `crowds` in `texts` (`id`, `text_hash`, `text`), for `crowded_repeats`.
+
+    Texts are read where they lie and not shuffled.  Of equal texts a task
+    leaves out those whose id is no smaller than one that it has met; others
+    remain for the caller to drop.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: dict[int, int] = {}
+        for batch in batches:
+            new = []
+            for i, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                new.append(name not in least or i < least[name])
+                if new[-1]:
+                    least[name] = i
+            part = batch.filter(pa.array(new, pa.bool_()))
+            ids, names = part.column(0).to_numpy(), part.column(1).to_numpy()
+            for first, _, data, at in blocks(part.column(2)):
+                _, h, low, high = anchors(data, at, length)
+                some = np.flatnonzero(np.isin(h, crowds))
+                low, end = low[some], high[some] + length
+                doc = np.searchsorted(at, low, "right") - 1
+                hashes = span_hashes(data, low, end).view(np.int64)
+                own = ids[first + doc], names[first + doc], low - at[doc]
+                for i in range(0, len(low), 10_000):
+                    few = slice(i, i + 10_000)
+                    parts = pa.array([data[a:b].tobytes() for a, b in zip(low[few], end[few], strict=True)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[few]), *(pa.array(x[few]) for x in own), parts], names=["hash", "id", "text_hash", "start", "bytes"])
+
+    return texts.mapInArrow(cut, "hash long, id long, text_hash long, start long, bytes binary")
+
+
 def later(rows: DataFrame) -> DataFrame:
     """The rows whose `hash` an earlier one has too; `id`, `text_hash` and `start` say what is earlier."""
     place = F.struct("id", "text_hash", "start")
@@ -270,32 +302,20 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     width = 8 + right + before + tail
     share = np.dtype(np.uint8 if width < 256 else np.uint16 if width < 65536 else np.uint32)
 
-    def suffixes(batches: Iterator[pa.RecordBatch], crowded: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        """Repeated anchors, crowded or not: bytes, place, hash, first and last start, and the owner's id, hash and start."""
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Repeated anchors that are not crowded: bytes, place, hash, first and last start, and the owner's id, hash and start."""
         for batch in batches:
             ids, names, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
             for first, _, data, at in blocks(batch.column(3)):
                 place, h, low, high = anchors(data, at, length)
                 doc = np.searchsorted(at, place, "right") - 1
-                wanted = np.isin(h, crowds)
-                if not crowded:
-                    edges = (np.searchsorted(doc, np.arange(len(at) - 1), side) for side in ("left", "right"))
-                    listed = [np.isin(h[a:b], lists[first + i].values.to_numpy().view(np.uint64)) for i, (a, b) in enumerate(zip(*edges, strict=True))]
-                    wanted = np.concatenate([np.zeros(0, bool), *listed]) & ~wanted
-                some = np.flatnonzero(wanted)
+                edges = (np.searchsorted(doc, np.arange(len(at) - 1), side) for side in ("left", "right"))
+                listed = [np.isin(h[a:b], lists[first + i].values.to_numpy().view(np.uint64)) for i, (a, b) in enumerate(zip(*edges, strict=True))]
+                some = np.flatnonzero(np.concatenate([np.zeros(0, bool), *listed]) & ~np.isin(h, crowds))
                 if len(some):
                     doc = doc[some]
                     yield data, place[some], h[some], low[some], high[some], np.stack([ids[first + doc], names[first + doc], low[some] - at[doc]], axis=1)
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, _, _, low, high, own in suffixes(batches, True):
-            end = high + length
-            hashes = span_hashes(data, low, end).view(np.int64)
-            for i in range(0, len(low), 10_000):
-                some = slice(i, i + 10_000)
-                parts = pa.array([data[a:b].tobytes() for a, b in zip(low[some], end[some], strict=True)], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[some]), *(pa.array(x) for x in own[some].T), parts], names=["hash", "id", "text_hash", "start", "bytes"])
-
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, owners, n = [], [], 0
 
@@ -309,7 +329,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
             out = [(int(part[a]), *front_coded(table[a:b]), own[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)]
             return pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1].astype(share).tobytes() for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary()), pa.array([x[3].tobytes() for x in out], pa.binary())], names=["part", "shared", "rest", "owners"])
 
-        for data, place, h, low, high, own in suffixes(batches, False):
+        for data, place, h, low, high, own in suffixes(batches):
             table = np.zeros((len(place), width), np.uint8)
             # Anchors have small hashes, so these are spread again for ranges of equal size.
             table[:, :8] = mix(h).astype(">u8").view(np.uint8).reshape(-1, 8)
@@ -390,8 +410,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     coded = asked.mapInArrow(runs, "part int, shared binary, rest binary, owners binary")
     starts = coded.groupBy("part").applyInArrow(judge, "id long, text_hash long, starts binary").select("text_hash", "starts")
     if len(crowds):
-        asked.mapInArrow(stretches, "hash long, id long, text_hash long, start long, bytes binary").write.parquet(f"{path}/stretches")
-        starts = starts.unionAll(crowded_repeats(spark.read.parquet(f"{path}/stretches"), length))
+        around = crowded_stretches(rows.select("id", "text_hash", "text"), crowds, length)
+        around.join(earliest, ["text_hash", "id"], "left_semi").write.parquet(f"{path}/stretches")
+        starts = starts.unionAll(crowded_repeats(spark.read.parquet(f"{path}/stretches").select("hash", "id", "text_hash", "start", "bytes"), length))
     marks = starts.groupBy("text_hash").agg(F.collect_list("starts").alias("starts"))
     # Where one id has the same text in several rows, these are numbered; the rest needs no order.
     single = rows.groupBy("text_hash", "id").agg(F.count("*").alias("n")).where("n > 1").isEmpty()

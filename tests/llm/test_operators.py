@@ -368,3 +368,16 @@ def test_packing_encodes_each_word_once(monkeypatch):
     for _ in range(2):
         list(token_counts.text_tokens(pa.array(texts, pa.string()), path, known))
     assert len(asked) == len(set(asked))
+
+
+def test_stretches_around_crowded_anchors_need_no_shuffle(spark):
+    # Made-up texts: one passage in all of them, and two equal texts.
+    passage = "".join(f"{i} green bottles " for i in range(12))
+    texts = spark.createDataFrame([(1, 10, passage), (2, 20, f"So {passage}"), (3, 10, passage)], "id long, text_hash long, text string").coalesce(1)
+    hashes = repeated_strings.anchors(np.frombuffer(passage.encode(), np.uint8), np.array([0, len(passage)]), 100)[1]
+    found = repeated_strings.crowded_stretches(texts, hashes, 100)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.collect()
+    assert {(r.id, r.text_hash) for r in rows} == {(1, 10), (2, 20)}
+    whole = {1: passage, 2: f"So {passage}"}
+    assert all(whole[r.id].encode()[r.start :].startswith(r.bytes) for r in rows)
