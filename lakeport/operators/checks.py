@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -310,42 +310,73 @@ def landing_path_collisions(catalog: DataFrame) -> DataFrame:
     )
 
 
+def csv_records(spark, path: str) -> DataFrame:
+    """The records of landed CSV files: `uri`, `record` (its number in the file, the header's is 0), `value` and `joined`.
+
+    Quoted text may hold line breaks, so Spark's CSV reader gives each file to
+    one task.  Here files are read in blocks of lines.  A line break ends a
+    record if the quotes before it are even in number, and a file's blocks need
+    only their counts from each other.  `joined` tells records of several lines.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value", (quotes % 2).alias("odd"))
+    so_far = Window.partitionBy("uri", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("open", F.sum("odd").over(so_far) % 2)
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("uri", "block").agg(
+            (F.sum("odd") % 2).alias("flips"), F.count_if(F.col("open") == 0).alias("n_even"), F.count_if(F.col("open") == 1).alias("n_odd"))
+        .withColumn("begins", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
+        .withColumn("n_ends", F.when(F.col("begins") == 0, F.col("n_even")).otherwise(F.col("n_odd")))
+        .select("uri", "block", "begins", F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)).alias("before"))
+    )
+    lines = lines.join(F.broadcast(blocks), ["uri", "block"])
+    ends = ((F.col("open") + F.col("begins")) % 2 == 0).cast("long")
+    inside = (F.col("open") + F.col("odd") + F.col("begins")) % 2 == 1
+    lines = lines.withColumns({"whole": (ends == 1) & ~inside, "record": F.col("before") + F.sum(ends).over(so_far) - ends})
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    joined = lines.where(~F.col("whole")).groupBy("uri", "record").agg(F.array_join(parts["value"], "\n").alias("value"))
+    return lines.where("whole").select("uri", "record", "value", F.lit(False).alias("joined")).unionAll(
+        joined.select("uri", "record", "value", F.lit(True)))
+
+
 def validate_csv_files(spark, path: str, schema: T.StructType) -> DataFrame:
     """Parse every value of every landed CSV part file with its stored schema.
 
-    A count alone does not check values (CSV parsing prunes unread columns),
-    so every column is read and a per-row corrupt-record marker is kept.  One
-    row per file: `path`, `malformed` (a value that does not parse, or a wrong
-    number of fields) and `n_rows`, NULL when malformed.  ``path`` may be a
-    pattern for several directories.
+    One row per file: `path`, `malformed` (a value that does not parse, a wrong
+    number of fields, a quote left open or another header) and `n_rows`, NULL
+    when malformed.  ``path`` may be a pattern for several directories.  Large
+    files are read by many tasks.
     """
     from lakeport.operators.sinks import LOAD_DIALECT, csv_file_schema
 
     corrupt = "_corrupt_record"
-    file_schema = T.StructType(csv_file_schema(schema).fields + [T.StructField(corrupt, T.StringType())])
-    opts = LOAD_DIALECT.reader_options()
+    opts = {k: v for k, v in LOAD_DIALECT.reader_options().items() if k not in ("header", "enforceSchema")}
     opts.update(mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt)
-    rows = spark.read.schema(file_schema).options(**opts).csv(path)
-    per_file = rows.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.xxhash64(*[F.col(c) for c in schema.names]).alias("h"),
-        F.col(corrupt).isNotNull().alias("bad"),
-    ).groupBy("uri").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bool_or("bad").alias("bad"),
-        # The hash of every column feeds the result, so no column is pruned
-        # from parsing; it is NULL only for files without rows.
-        F.max("h").alias("h"),
-    )
+    names = ["`{}`".format(n.replace("`", "``")) for n in schema.names]
+    typed = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, csv_file_schema(schema), strict=True))
+    header = F.from_csv("value", ", ".join(f"{n} string" for n in names), opts)
+    titles = F.array(*[F.lower(header[n]) for n in schema.names])
+    # Lines may only be joined inside a quoted value; elsewhere a quote is part of no landed text.
+    value = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
+    torn = F.col("joined") & ~F.col("value").rlike(rf"\A{value}(?:,{value})*+\z")
+    rows = csv_records(spark, path).where((F.col("value") != "") | F.col("joined")).withColumn(
+        "parsed", F.from_csv("value", f"{typed}, {corrupt} string", opts))
+    wrong = F.when(F.col("record") == 0, ~titles.eqNullSafe(F.array(*[F.lit(n.lower()) for n in schema.names]))).otherwise(
+        F.col("parsed")[corrupt].isNotNull())
+    # The hash of every column feeds the result, so no column is pruned from parsing.
+    per_file = rows.select("uri", "record", (torn | wrong).alias("bad"), F.xxhash64("parsed").alias("h")).groupBy("uri").agg(
+        F.count_if((F.col("record") > 0) & F.col("h").isNotNull()).alias("n"), F.bool_or("bad").alias("bad"))
     listing = (
         spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
         .select(F.col("_metadata.file_path").alias("uri"))
     )
     malformed = F.coalesce("bad", F.lit(False))
-    # The hash is never NULL in a file with rows; using it keeps all columns parsed.
-    n_rows = F.when(F.col("h").isNull(), F.lit(0)).otherwise(F.col("n")).cast("bigint")
     return listing.join(per_file, "uri", "left").select(
-        F.col("uri").alias("path"), malformed.alias("malformed"), F.when(~malformed, n_rows).alias("n_rows"))
+        F.col("uri").alias("path"), malformed.alias("malformed"),
+        F.when(~malformed, F.coalesce("n", F.lit(0))).cast("bigint").alias("n_rows"))
 
 
 def landing_summary(spark, root: str, schema_name: str, table_name: str, run_id: str,
