@@ -9,7 +9,7 @@ import pytest
 from lakeport import jobs
 
 
-@pytest.mark.parametrize("job", [jobs.full_load_csv_job, jobs.convert_landing_format_job])
+@pytest.mark.parametrize("job", [jobs.full_load_csv_job, jobs.convert_landing_format_job, jobs.full_load_parquet_job])
 def test_a_table_is_read_back_under_the_catalogs_spelling(spark, tmp_path, job):
     # Made-up rows, rule and catalog entry.
     tables = {
